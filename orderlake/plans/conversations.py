@@ -34,8 +34,8 @@ def conversation_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conversation_summary_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gold summary with the stage taken at the chat's opening instant, as the original job
-    computed it (its running window frame ends at the current row)."""
+    """The gold summary with the stage taken at the chat's opening instant: what a running
+    window frame (ending at the current row) read at the first message yields."""
     orders = read_source(spark, source_dir, DELIVERY_ORDERS)
     messages = read_source(spark, source_dir, CHAT_MESSAGES)
     return build_gold(orders, messages, GOLD_AS_WRITTEN_TABLE, STAGE_OPENING)
