@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import bounded_string
 from orderlake.operators.conversations import GOLD_COLUMNS, conversation_summary
 from orderlake.operators.gold_reports import sample_rows
-from orderlake.plans.conversations import GOLD_TABLE, PARTITION_COLUMN, build_gold, conversation_summary_job
+from orderlake.plans.conversations import (
+    CONVERSATION_SUMMARY_SQL,
+    GOLD_TABLE,
+    PARTITION_COLUMN,
+    build_gold,
+    conversation_summary_job,
+)
 from orderlake.plans.extract import (
     PARTITION_COLUMN as BRONZE_DAY,
     bronze_table_name,
@@ -201,5 +207,23 @@ def main(argv: list[str] | None = None) -> None:
         daily_conversation_refresh(spark, args.source_dir)
 
 
+
+# Reference SQL for DuckDB over the source tables.
+GOLD_ROWS_FOR_DEFAULT_DAYS_SQL = f"""
+SELECT * FROM ({CONVERSATION_SUMMARY_SQL})
+WHERE p_creation_date BETWEEN DATE '{DEFAULT_BACKFILL[0]}' AND DATE '{DEFAULT_BACKFILL[1]}'
+"""
+
+CITY_MONTH_OVER_SUMMARY_SQL = f"""
+SELECT city_code, CAST(date_trunc('month', p_creation_date) AS DATE) AS month_start, count(*) AS orders,
+       count(num_messages_courier) AS orders_with_chat,
+       avg(first_response_time_delay_seconds) AS avg_first_response_delay_seconds,
+       sum(CASE WHEN first_message_by = 'Customer' THEN 1 ELSE 0 END) AS customer_opened
+FROM ({CONVERSATION_SUMMARY_SQL})
+WHERE p_creation_date >= DATE '2022-06-01'
+GROUP BY 1, 2
+"""
+
+
 if __name__ == "__main__":
     main()
