@@ -10,10 +10,10 @@ Scale design. Every column except ``second_message_sent_at`` is a decomposable a
 with partial aggregation: a chat holding a large share of all messages is pre-reduced inside
 each map task and never lands whole in one task. The time of the second message is a
 second-order statistic; it is computed in a second pass that compares every message time with
-its order's first time. That pass joins messages to a one-row-per-order table: orders holding
-at least ``hot_share`` of all messages (at most ``1 / hot_share`` of them, so the broadcast side
-has a proven bound) are joined map-side by broadcast and reduced by partial aggregation; all
-other orders use a shuffle join whose groups are bounded by the same share.
+its order's first time. That pass joins messages to a one-row-per-order table with
+:func:`orderlake.operators.skew.salted_join`: chats holding at least ``hot_share`` of a sample
+of the messages (a list bounded by ``1 / hot_share``) are spread over many tasks, and the
+counts are reduced by partial aggregation before the final shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.roles import COURIER, CUSTOMER, sender_role
 from orderlake.functions.timeparts import calendar_day, epoch_micros, whole_seconds_between
+from orderlake.operators.skew import hot_keys, salted_join
 
 # Column order of the gold table; the partition column comes last.
 GOLD_COLUMNS = [
@@ -54,7 +55,7 @@ DEFAULT_TIE_BREAKERS = ("user_type", "order_stage", "from_id", "to_id", "sender_
 STAGE_FINAL = "final"
 STAGE_OPENING = "opening"
 
-# Orders holding at least this share of all messages take the broadcast path of the second pass.
+# Orders holding at least this share of the messages are spread over many tasks in the second pass.
 DEFAULT_HOT_SHARE = 0.001
 
 
@@ -163,25 +164,10 @@ def _second_pass(messages: DataFrame, first_pass: DataFrame, key: str, time_col:
     first time (``_at_first``) and the earliest later time (``_after_first``)."""
     ts = F.col(time_col)
     candidates = first_pass.where((F.col("_null_times") == 0) & (F.col("_messages") >= 2)).select(
-        F.col(key).alias("_k"), F.col("conversation_started_at").alias("_t1"), "_messages"
+        F.col(key).alias("_k"), F.col("conversation_started_at").alias("_t1")
     )
-    total = messages.select(F.count(F.lit(1))).scalar()
-    hot = candidates.where(F.col("_messages") >= F.lit(hot_share) * total).select(
-        F.col("_k").alias("_hk"), F.col("_t1")
-    )
-    hot_keys = F.broadcast(hot.select("_hk"))
     times = messages.where(ts.isNotNull()).select(F.col(key).alias("_k"), ts.alias("_ts"))
-
-    hot_rows = times.join(F.broadcast(hot), F.col("_k").eqNullSafe(F.col("_hk"))).select("_k", "_ts", "_t1")
-    cold_candidates = candidates.join(hot_keys, F.col("_k").eqNullSafe(F.col("_hk")), "left_anti").select(
-        F.col("_k").alias("_ck"), "_t1"
-    )
-    cold_rows = (
-        times.join(hot_keys, F.col("_k").eqNullSafe(F.col("_hk")), "left_anti")
-        .join(cold_candidates, F.col("_k").eqNullSafe(F.col("_ck")))
-        .select("_k", "_ts", "_t1")
-    )
-    rows = hot_rows.unionByName(cold_rows)
+    rows = salted_join(times, candidates, "_k", hot_keys(times, "_k", hot_share), null_safe=True)
     return rows.groupBy("_k").agg(
         F.count_if(F.col("_ts") == F.col("_t1")).alias("_at_first"),
         F.min(F.when(F.col("_ts") > F.col("_t1"), F.col("_ts"))).alias("_after_first"),

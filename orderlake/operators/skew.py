@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task. When the many-rows side has a hot key
-(a test chat with a tenth of all messages), that task dominates the stage. The helper here
-splits the join: keys holding at least ``hot_share`` of the rows (at most ``1 / hot_share``
-keys) join map-side against a broadcast copy of their few per-key rows; all other keys use an
-ordinary shuffle join. The broadcast side is bounded by construction and its row count is
-checked before broadcasting; beyond the limit the split falls back to the shuffle join with
-adaptive skew handling.
+(a test chat with a tenth of all messages), that task dominates the stage. Here hot keys are
+found from a small sample of the key column: a key holding at least ``hot_share`` of the
+sampled rows is hot, so there are at most ``1 / hot_share`` of them, a bound that holds
+whatever the data. That short list is broadcast to tag rows map-side. A hot key's rows are
+spread over ``salts`` tasks by a hash of the row, and its few per-key rows are copied once per
+salt; every other key keeps salt 0. One shuffle join on ``(key, salt)`` then handles hot and
+ordinary keys alike. Which keys count as hot only changes the balance, never the result.
 """
 
 from __future__ import annotations
@@ -15,36 +16,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_SHARE = 0.001
-MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_SAMPLE = 0.01
+DEFAULT_SALTS = 32
+_SEED = 20240101
 
 
-def hot_keys(rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of ``rows``: at most ``1 / hot_share`` of them."""
-    total = rows.select(F.count(F.lit(1))).scalar()
+def hot_keys(
+    rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, sample: float = DEFAULT_SAMPLE
+) -> DataFrame:
+    """Keys holding at least ``hot_share`` of a ``sample`` of the non-NULL keys (and at least
+    two sampled rows): at most ``1 / hot_share`` keys."""
+    keyed = rows.select(key).where(F.col(key).isNotNull())
+    sampled = keyed.sample(withReplacement=False, fraction=sample, seed=_SEED) if sample < 1.0 else keyed
+    total = sampled.select(F.count(F.lit(1))).scalar()
     return (
-        rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(hot_share) * total)
+        sampled.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where((F.col("_n") >= F.lit(hot_share) * total) & (F.col("_n") >= 2))
         .select(key)
     )
 
 
-def join_split_hot(
+def salted_join(
     rows: DataFrame,
     per_key: DataFrame,
     key: str,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Inner equi-join of ``rows`` (many per key) with ``per_key`` (few per key) on ``key``.
 
-    Rows with a NULL key never match, as in an ordinary equi-join.
+    ``hot`` lists keys to spread (default: :func:`hot_keys` of ``rows``); it must be small, as
+    it is broadcast. With ``null_safe`` NULL keys match each other; otherwise they never match.
+    The result has the columns of both sides, the key once.
     """
-    rows = rows.where(F.col(key).isNotNull())
-    hot = hot_keys(rows, key, hot_share)
-    hot_side = per_key.join(F.broadcast(hot), key, "left_semi")
-    if hot_side.count() > max_broadcast_rows:
-        return rows.join(per_key, key)
-    hot_rows = rows.join(F.broadcast(hot_side), key)
-    cold_rows = rows.join(F.broadcast(hot), key, "left_anti").join(per_key.join(F.broadcast(hot), key, "left_anti"), key)
-    return hot_rows.unionByName(cold_rows)
+    if hot is None:
+        hot = hot_keys(rows, key)
+    marks = F.broadcast(hot.select(F.col(key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True)))
+    hit = F.col(key) == F.col("_hot_key")
+
+    tagged = (
+        rows.join(marks, hit, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))).otherwise(F.lit(0)),
+        )
+        .drop("_hot", "_hot_key")
+    )
+    spread = (
+        per_key.join(marks, hit, "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot", "_hot_key")
+        .withColumnRenamed(key, "_per_key")
+        .withColumnRenamed("_salt", "_per_salt")
+    )
+    same_key = tagged[key].eqNullSafe(spread["_per_key"]) if null_safe else tagged[key] == spread["_per_key"]
+    joined = tagged.join(spread, same_key & (tagged["_salt"] == spread["_per_salt"]))
+    return joined.drop("_salt", "_per_salt", "_per_key")
+
+
+def join_split_hot(rows: DataFrame, per_key: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Inner equi-join on ``key`` balanced against hot keys; NULL keys never match."""
+    return salted_join(rows, per_key, key, hot_keys(rows, key, hot_share))
