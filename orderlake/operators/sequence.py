@@ -1,8 +1,8 @@
 """Per-message sequence columns (previous, next, running values) that stay balanced under skew.
 
 A plain ``Window.partitionBy("order_id")`` sorts a whole chat in one task. Here each chat is
-cut into time buckets (the calendar day of the send time by default; NULL times form the first
-bucket). Windows run per ``(order_id, bucket)``, and what crosses a bucket boundary (the last
+cut into time buckets (days of the send time by default, hours for hot chats; NULL times form
+the first bucket). Windows run per ``(order_id, bucket)``, and what crosses a bucket boundary (the last
 stage so far, the previous and next message, running counts) is carried by a small table of
 per-bucket summaries, windowed per order and joined back on ``(order_id, bucket)``. Messages
 with equal times share a bucket, so ties never straddle a boundary.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.timeparts import epoch_micros
 from orderlake.operators.conversations import DEFAULT_TIE_BREAKERS, classify_senders, sequence_key
+from orderlake.operators.skew import hot_keys
 
 BUCKET_DAY = "day"
 BUCKET_HOUR = "hour"
@@ -29,10 +30,23 @@ def time_bucket(time_col: str = "message_sent_time", granularity: str = BUCKET_D
     return F.floor(epoch_micros(time_col) / F.lit(unit_micros)).cast("long")
 
 
+def with_buckets(
+    rows: DataFrame, key: str, time_col: str, granularity: str = BUCKET_DAY, hot_granularity: str = BUCKET_HOUR
+) -> DataFrame:
+    """Add ``_bucket``: day buckets for ordinary chats, hour buckets for hot ones.
+
+    Hot chats come from :func:`orderlake.operators.skew.hot_keys` (a bounded list, broadcast
+    map-side), so a chat that holds a large share of all messages is cut finely even when its
+    messages crowd into a single day. A chat uses one granularity throughout, so its buckets
+    still rise with time.
+    """
+    marks = F.broadcast(hot_keys(rows, key).select(F.col(key).alias("_hot_key")).withColumn("_hot", F.lit(True)))
+    bucket = F.when(F.col("_hot"), time_bucket(time_col, hot_granularity)).otherwise(time_bucket(time_col, granularity))
+    return rows.join(marks, F.col(key) == F.col("_hot_key"), "left").withColumn("_bucket", bucket).drop("_hot", "_hot_key")
+
+
 def _bucketed(messages: DataFrame, key: str, time_col: str, tie_breakers: Sequence[str], granularity: str):
-    df = messages.withColumn("_bucket", time_bucket(time_col, granularity)).withColumn(
-        "_seq", sequence_key(time_col, tie_breakers)
-    )
+    df = with_buckets(messages, key, time_col, granularity).withColumn("_seq", sequence_key(time_col, tie_breakers))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("_seq")
     buckets = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())
     return df, in_bucket, buckets
@@ -136,7 +150,7 @@ def gap_sessions(
     the number of messages.
     """
     rows = messages.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(key, time_col)
-    rows = rows.withColumn("_bucket", time_bucket(time_col, granularity))
+    rows = with_buckets(rows, key, time_col, granularity)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col)
     buckets = Window.partitionBy(key).orderBy("_bucket")
     micros = epoch_micros(time_col)
