@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and coalesces or splits
-# shuffle partitions at run time; time-zone-free timestamps stay as stored.
+# shuffle partitions at run time; time-zone-free timestamps stay as stored. Shuffles start wide
+# (enough partitions for tens of terabytes of shuffle data at the advisory size) and adaptive
+# execution coalesces them to ~256 MB each, so the same settings fit small and large inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "65536",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
