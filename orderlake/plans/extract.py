@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.timeparts import calendar_day, is_date_or_timestamp
 from orderlake.sinks.lake import replace_partitions, replace_table, table_location
-from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_parquet_path, read_source
+from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_source, read_warehouse_path
 from orderlake.sources.jdbc import slice_predicates
 
 BRONZE = "bronze"
@@ -136,8 +136,8 @@ def read_bronze_orders_by_path_job(spark: SparkSession, source_dir: str) -> Data
     """Extract orders to bronze, then read the table's files by storage path, recovering the
     day from the folder names."""
     extract_delivery_orders_job(spark, source_dir)
-    path = table_location(spark, bronze_table_name(DELIVERY_ORDERS))
-    return read_parquet_path(spark, path, PARTITION_COLUMN)
+    database, table = bronze_table_name(DELIVERY_ORDERS).split(".")
+    return read_warehouse_path(spark, f"{database}.db/{table}", PARTITION_COLUMN)
 
 
 def main(argv: list[str] | None = None) -> None:

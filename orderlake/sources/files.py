@@ -37,6 +37,13 @@ def read_parquet_path(spark: SparkSession, path: str, partition_column: str | No
     return df
 
 
+def read_warehouse_path(spark: SparkSession, relative_path: str, partition_column: str | None = None) -> DataFrame:
+    """Read Parquet files at a path relative to the session's warehouse folder (for example
+    ``bronze.db/public_delivery_orders``), bypassing the catalog."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return read_parquet_path(spark, f"{warehouse}/{relative_path.lstrip('/')}", partition_column)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by its qualified name."""
     return spark.read.table(name)
