@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparts import calendar_day, is_date_or_timestamp
-from orderlake.sinks.lake import replace_partitions, replace_table, table_location
+from orderlake.sinks.lake import replace_partitions, replace_table
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_source, read_warehouse_path
 from orderlake.sources.jdbc import slice_predicates
 
