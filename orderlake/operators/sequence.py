@@ -5,7 +5,9 @@ cut into time buckets (days of the send time by default, hours for hot chats; NU
 the first bucket). Windows run per ``(order_id, bucket)``, and what crosses a bucket boundary (the last
 stage so far, the previous and next message, running counts) is carried by a small table of
 per-bucket summaries, windowed per order and joined back on ``(order_id, bucket)``. Messages
-with equal times share a bucket, so ties never straddle a boundary.
+with equal times share a bucket, so ties never straddle a boundary. The summaries are taken
+from the windowed rows, which already sit partitioned by ``(order_id, bucket)``, so the
+messages are shuffled once.
 """
 
 from __future__ import annotations
@@ -76,24 +78,26 @@ def message_window_columns(
         F.lead(F.col(time_col)).over(in_bucket).alias("_next_local"),
         F.lead(F.lit(True)).over(in_bucket).isNull().alias("_last_in_bucket"),
     )
-    summary = df.groupBy(key, "_bucket").agg(
+    summary = local.groupBy(key, "_bucket").agg(
         F.max(staged).alias("_bucket_stage"),
         F.min(F.struct(F.col("_seq").alias("k"), F.col("user_type").alias("r"))).alias("_bucket_first"),
         F.min(F.col(time_col)).alias("_bucket_min_time"),
     )
     before = buckets.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        key,
-        "_bucket",
+        F.col(key).alias("_carry_key"),
+        F.col("_bucket").alias("_carry_bucket"),
         F.max("_bucket_stage").over(before).alias("_stage_carry"),
         F.min("_bucket_first").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))["r"].alias(
             "first_message_by"
         ),
         F.lead("_bucket_min_time").over(buckets).alias("_next_bucket_time"),
     )
-    joined = local.join(carry, local[key].eqNullSafe(carry[key]) & local["_bucket"].eqNullSafe(carry["_bucket"]))
+    joined = local.join(
+        carry, F.col(key).eqNullSafe(F.col("_carry_key")) & F.col("_bucket").eqNullSafe(F.col("_carry_bucket"))
+    )
     return joined.select(
-        local[key].alias(key),
+        F.col(key),
         F.col(time_col),
         F.col("order_stage"),
         F.col("user_type"),
@@ -120,15 +124,22 @@ def stage_transitions(
     local = df.select(
         key,
         "_bucket",
+        "_seq",
         "order_stage",
         F.lag("order_stage").over(in_bucket).alias("_prev_local"),
         F.lag(F.lit(True)).over(in_bucket).isNull().alias("_first_in_bucket"),
     )
-    summary = df.groupBy(key, "_bucket").agg(
+    summary = local.groupBy(key, "_bucket").agg(
         F.max(F.struct(F.col("_seq").alias("k"), F.col("order_stage").alias("s"))).alias("_bucket_last")
     )
-    carry = summary.select(key, "_bucket", F.lag("_bucket_last").over(buckets)["s"].alias("_prev_bucket_stage"))
-    joined = local.join(carry, local[key].eqNullSafe(carry[key]) & local["_bucket"].eqNullSafe(carry["_bucket"]))
+    carry = summary.select(
+        F.col(key).alias("_carry_key"),
+        F.col("_bucket").alias("_carry_bucket"),
+        F.lag("_bucket_last").over(buckets)["s"].alias("_prev_bucket_stage"),
+    )
+    joined = local.join(
+        carry, F.col(key).eqNullSafe(F.col("_carry_key")) & F.col("_bucket").eqNullSafe(F.col("_carry_bucket"))
+    )
     prev = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_stage")).otherwise(F.col("_prev_local"))
     return joined.select(prev.alias("from_stage"), F.col("order_stage").alias("to_stage")).where(
         F.col("from_stage").isNotNull() & (F.col("from_stage") != F.col("to_stage"))
@@ -158,7 +169,7 @@ def gap_sessions(
     local = rows.select(
         key, "_bucket", time_col, F.lag(time_col).over(in_bucket).alias("_prev_local")
     )
-    summary = rows.groupBy(key, "_bucket").agg(F.max(time_col).alias("_bucket_max"))
+    summary = local.groupBy(key, "_bucket").agg(F.max(time_col).alias("_bucket_max"))
     carry = summary.select(key, "_bucket", F.lag("_bucket_max").over(buckets).alias("_prev_bucket_max"))
     joined = local.join(carry, [key, "_bucket"])
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket_max"))
