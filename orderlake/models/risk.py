@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.roles import COURIER, CUSTOMER, sender_role
 from orderlake.functions.text import normalize_token
+from orderlake.functions.timeparts import epoch_micros
 from orderlake.operators.conversations import conversation_summary
 from orderlake.operators.skew import join_split_hot
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, read_source
@@ -36,7 +37,7 @@ def opening_features(gold: DataFrame, messages: DataFrame, window_seconds: int =
         "order_id", "message_sent_time", sender_role().alias("user_type")
     )
     early = join_split_hot(timed, starts, "order_id").where(
-        F.col("message_sent_time") <= F.col("started") + F.make_dt_interval(secs=F.lit(window_seconds))
+        epoch_micros("message_sent_time") <= epoch_micros("started") + F.lit(window_seconds * 1_000_000)
     )
     return early.groupBy("order_id").agg(
         F.count_if(F.col("user_type") == CUSTOMER).alias("early_customer"),

@@ -74,10 +74,10 @@ def day_range_filter(column: str, start_day: dt.date, end_day: dt.date):
 
     Compares the bare column with typed bounds so the predicate reaches the Parquet scan.
     """
-    start = dt.datetime.combine(start_day, dt.time())
-    stop = dt.datetime.combine(end_day + dt.timedelta(days=1), dt.time())
+    start = F.lit(f"{start_day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    stop = F.lit(f"{(end_day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     col = F.col(column)
-    return (col >= F.lit(start).cast("timestamp_ntz")) & (col < F.lit(stop).cast("timestamp_ntz"))
+    return (col >= start) & (col < stop)
 
 
 def _as_date(value) -> dt.date:
