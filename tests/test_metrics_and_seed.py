@@ -112,3 +112,12 @@ def test_seed_lines(spark):
         (6, 44, d("2023-04-01")), (7, 45, d("2022-09-01")), (8, 46, None),
     ]
     assert sorted(r[0] for r in quarantine.collect()) == [9, 10, 11, 12, 13]
+
+
+def test_publish_routes_by_target(spark, sf_small):
+    from orderlake.plans.metrics import PUBLISHED_MODEL, publish_order_metrics_job
+
+    for target, schema in (("production", "metrics_public"), ("staging", "staging_default"), ("local-setup", "metrics_public")):
+        rows = publish_order_metrics_job(spark, sf_small, target=target)
+        assert spark.catalog.tableExists(f"{schema}.{PUBLISHED_MODEL}")
+        assert rows.count() == spark.read.table(f"{schema}.{PUBLISHED_MODEL}").count() > 0
