@@ -167,7 +167,8 @@ def _second_pass(messages: DataFrame, first_pass: DataFrame, key: str, time_col:
         F.col(key).alias("_k"), F.col("conversation_started_at").alias("_t1")
     )
     times = messages.where(ts.isNotNull()).select(F.col(key).alias("_k"), ts.alias("_ts"))
-    rows = salted_join(times, candidates, "_k", hot_keys(times, "_k", hot_share), null_safe=True)
+    hot = hot_keys(times, "_k", hot_share, include_null=True)
+    rows = salted_join(times, candidates, "_k", hot, null_safe=True)
     return rows.groupBy("_k").agg(
         F.count_if(F.col("_ts") == F.col("_t1")).alias("_at_first"),
         F.min(F.when(F.col("_ts") > F.col("_t1"), F.col("_ts"))).alias("_after_first"),

@@ -22,11 +22,18 @@ _SEED = 20240101
 
 
 def hot_keys(
-    rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE, sample: float = DEFAULT_SAMPLE
+    rows: DataFrame,
+    key: str,
+    hot_share: float = DEFAULT_HOT_SHARE,
+    sample: float = DEFAULT_SAMPLE,
+    include_null: bool = False,
 ) -> DataFrame:
-    """Keys holding at least ``hot_share`` of a ``sample`` of the non-NULL keys (and at least
-    two sampled rows): at most ``1 / hot_share`` keys."""
-    keyed = rows.select(key).where(F.col(key).isNotNull())
+    """Keys holding at least ``hot_share`` of a ``sample`` of the keys (and at least two
+    sampled rows): at most ``1 / hot_share`` keys. NULL counts as a key with ``include_null``,
+    for joins where NULL keys match each other."""
+    keyed = rows.select(key)
+    if not include_null:
+        keyed = keyed.where(F.col(key).isNotNull())
     sampled = keyed.sample(withReplacement=False, fraction=sample, seed=_SEED) if sample < 1.0 else keyed
     total = sampled.select(F.count(F.lit(1))).scalar()
     return (
@@ -54,7 +61,7 @@ def salted_join(
     if hot is None:
         hot = hot_keys(rows, key)
     marks = F.broadcast(hot.select(F.col(key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True)))
-    hit = F.col(key) == F.col("_hot_key")
+    hit = F.col(key).eqNullSafe(F.col("_hot_key")) if null_safe else F.col(key) == F.col("_hot_key")
 
     tagged = (
         rows.join(marks, hit, "left")

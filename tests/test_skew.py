@@ -39,3 +39,12 @@ def test_hot_rows_spread_over_salts(spark):
     got = salted_join(rows, per_key, "k", hot_keys(rows, "k", 0.2, 1.0), salts=8)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "_salt" in plan
+
+
+def test_null_key_can_be_hot_in_null_safe_joins(spark):
+    rows = spark.createDataFrame([(None, i) for i in range(300)] + [(1, 0), (1, 1)], "k bigint, v int")
+    per_key = spark.createDataFrame([(None, "n"), (1, "a")], "k bigint, w string")
+    hot = hot_keys(rows, "k", 0.2, 1.0, include_null=True)
+    assert [r[0] for r in hot.collect()] == [None]
+    got = salted_join(rows, per_key, "k", hot, salts=8, null_safe=True)
+    assert got.where(F.col("k").isNull()).count() == 300 and got.count() == 302
