@@ -1,11 +1,10 @@
-"""Connected components of the customer-courier graph by label propagation with pointer jumps.
+"""Connected components of a graph by alternating large-star and small-star steps.
 
-Every node starts labelled with its own id. Each round a node takes the smallest label among
-itself and its neighbours, then jumps to the label of that label (a node of the same
-component, so the jump never crosses components). Rounds repeat until no label changes; the
-final label is the smallest id of the component. Each round's labels are written with
-``checkpoint()`` into the session's checkpoint folder, which cuts the lineage: a lost executor
-costs one round, not a replay of all of them. Joins on the label table split high-degree nodes off to a broadcast path.
+Each step points a node's neighbours at the smallest id around them, so chains shorten by about
+half a round and the number of rounds grows with the logarithm of the longest chain. Rounds repeat
+until the edges no longer change; there is no limit on them. Each round's edges are written to the
+shared checkpoint folder, so a lost executor costs one round and not a replay of all of them.
+Only minima are aggregated per node (partly before the shuffle); neighbours are never collected.
 """
 
 from __future__ import annotations
@@ -13,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.skew import join_split_hot
-from orderlake.session import checkpoint_root
-
-MAX_ROUNDS = 200
+from orderlake.session import stored
 
 
 def chat_edges(messages: DataFrame) -> DataFrame:
@@ -28,39 +24,47 @@ def chat_edges(messages: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per node of ``edges`` (columns ``src``, ``dst``): ``user_id`` and ``component_id``."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    neighbours = both.distinct().checkpoint()
-    labels = neighbours.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node at the smallest id among the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("best"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(smallest, "src")
+        .select(F.col("dst").alias("src"), F.least("src", "best").alias("dst"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the smallest of them; edges run from large to small."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("best"))
+    moved = edges.join(smallest, "src").select(F.col("dst").alias("src"), F.col("best").alias("dst"))
+    return moved.where(F.col("src") != F.col("dst")).unionByName(smallest.withColumnRenamed("best", "dst")).distinct()
+
 
-    for _ in range(max_rounds):
-        offered = join_split_hot(
-            neighbours.select(F.col("src").alias("node"), F.col("dst").alias("peer")),
-            labels.select(F.col("node").alias("peer"), F.col("label").alias("peer_label")),
-            "peer",
-        )
-        proposed = (
-            offered.groupBy("node")
-            .agg(F.min("peer_label").alias("best"))
-            .join(labels, "node")
-            .select("node", F.least("label", "best").alias("label"))
-        )
-        jumped = (
-            join_split_hot(
-                proposed.select("node", F.col("label").alias("via")),
-                proposed.select(F.col("node").alias("via"), F.col("label").alias("via_label")),
-                "via",
-            )
-            .select("node", F.least("via", "via_label").alias("label"))
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
-        labels = jumped
-        if changed == 0:
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """One row per node of ``edges`` (bigint columns ``src``, ``dst``): ``node`` and ``component_id``.
+
+    ``component_id`` is the smallest id reachable from the node, itself included. Rows with a null
+    end are ignored; a node that only has an edge to itself is its own component.
+    """
+    given = stored(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()))
+    links = given.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    before = None
+    while True:
+        links = stored(_small_star(_large_star(links)))
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+        before = now
+    nodes = given.select(F.col("src").alias("node")).unionByName(given.select(F.col("dst").alias("node"))).distinct()
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component_id")
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per user of ``edges`` (columns ``src``, ``dst``): ``user_id`` and ``component_id``."""
+    return smallest_reachable(edges).withColumnRenamed("node", "user_id")

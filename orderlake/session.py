@@ -6,7 +6,9 @@ Library functions take the caller's ``SparkSession`` and never change its settin
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and coalesces or splits
 # shuffle partitions at run time; time-zone-free timestamps stay as stored. Shuffles start wide
@@ -50,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = f"{warehouse}/_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written as Parquet to a new folder of the shared checkpoint folder, and read back.
+
+    Cuts the lineage in a form that survives lost executors, and takes less space than
+    ``checkpoint()``, whose files are neither columnar nor compressed.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -108,3 +108,11 @@ def test_components_on_chat_graph(spark, sf_small):
         "SELECT DISTINCT customer_id, courier_id FROM chat_messages WHERE customer_id IS NOT NULL AND courier_id IS NOT NULL"
     ).fetchall()
     assert got == union_find(edges)
+
+
+def test_a_long_path_is_one_component(spark):
+    rows = [(i, i + 1) for i in range(1, 1000)] + [(5000, 5000), (None, 7)]
+    found = connected_components(spark.createDataFrame(rows, "src bigint, dst bigint")).collect()
+    assert {r["component_id"] for r in found if r["user_id"] <= 1000} == {1}
+    assert {(r["user_id"], r["component_id"]) for r in found if r["user_id"] > 1000} == {(5000, 5000)}
+    assert len(found) == 1001
