@@ -51,10 +51,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of consecutive rows. Row ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of consecutive rows, whose texts lie in ``data`` with a line break between them.
+
+    Row ``i`` starts at byte ``text_starts[i]`` and has words ``bounds[i]`` to ``bounds[i + 1]``."""
 
     rows: slice
     data: bytes
+    text_starts: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -113,7 +116,7 @@ def _hashed(rows: slice, data: bytes, at: np.ndarray, word_bytes: np.ndarray, pr
         ends.append(e + begin)
     start, end, whole = (np.concatenate([np.zeros(0, kind), *parts]) for parts, kind in ((starts, np.int64), (ends, np.int64), (hashes, np.uint64)))
     first_bytes = [np.concatenate([np.zeros(0, np.uint64), *parts]) for parts in heads]
-    return Words(rows, data, np.searchsorted(start, at), start, end, whole, first_bytes)
+    return Words(rows, data, at, np.searchsorted(start, at), start, end, whole, first_bytes)
 
 
 def windows(hashes: np.ndarray, size: int, salt: int = 0) -> np.ndarray:
