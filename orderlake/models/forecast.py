@@ -19,8 +19,9 @@ DEFAULT_HORIZON = 3
 def monthly_order_forecast(descriptors: DataFrame, horizon: int = DEFAULT_HORIZON, since="1900-01-01") -> DataFrame:
     """History and forecast, one row per month: ``p_creation_month``, ``num_orders`` (NULL for
     future months), ``forecast_orders`` from the trend, and ``kind`` ('history' or 'forecast')."""
-    history = monthly_order_metrics(descriptors, since=since, limit=None).where(
-        F.dayofmonth("p_creation_month") == 1
+    by_day = monthly_order_metrics(descriptors, since=since, limit=None)
+    history = by_day.groupBy(F.trunc("p_creation_month", "month").alias("p_creation_month")).agg(
+        F.sum("num_orders").alias("num_orders")
     )
     month_no = F.months_between(F.col("p_creation_month"), F.lit("2000-01-01").cast("date")).cast("double")
     indexed = history.withColumn("month_no", month_no)

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.timeparts import calendar_day, is_date_or_timestamp
-from orderlake.sinks.lake import replace_partitions, replace_table
-from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_source, read_warehouse_path
+from orderlake.sinks.lake import replace_partitions, replace_table, table_location
+from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_parquet_path, read_source
 from orderlake.sources.jdbc import slice_predicates
 
 BRONZE = "bronze"
@@ -93,7 +93,8 @@ def extract_date_range(
     if end < start:
         raise ValueError("end_day is before start_day")
     selected = with_partition_day(source.where(day_range_filter(partition_col, start, end)), partition_col)
-    stored = replace_partitions(selected, bronze_table_name(table, schema), PARTITION_COLUMN)
+    days = [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+    stored = replace_partitions(selected, bronze_table_name(table, schema), PARTITION_COLUMN, values=days)
     return stored.where(F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end)))
 
 
@@ -136,8 +137,7 @@ def read_bronze_orders_by_path_job(spark: SparkSession, source_dir: str) -> Data
     """Extract orders to bronze, then read the table's files by storage path, recovering the
     day from the folder names."""
     extract_delivery_orders_job(spark, source_dir)
-    database, table = bronze_table_name(DELIVERY_ORDERS).split(".")
-    return read_warehouse_path(spark, f"{database}.db/{table}", PARTITION_COLUMN)
+    return read_parquet_path(spark, table_location(spark, bronze_table_name(DELIVERY_ORDERS)), PARTITION_COLUMN)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -67,17 +67,19 @@ def _as_date(value) -> dt.date:
 
 
 def committed_days(spark: SparkSession, run_name: str) -> set[dt.date]:
-    """Days already committed by the backfill ``run_name``."""
+    """Days committed by the backfill ``run_name`` since it last ran to its end."""
     if not spark.catalog.tableExists(PROGRESS_TABLE):
         if not table_exists(spark, PROGRESS_TABLE):
             return set()
         register_table(spark, PROGRESS_TABLE)
     spark.catalog.refreshTable(PROGRESS_TABLE)
-    rows = spark.read.table(PROGRESS_TABLE).where(F.col("run_name") == run_name).select("day").collect()
-    return {r[0] for r in rows}
+    rows = spark.read.table(PROGRESS_TABLE).where(F.col("run_name") == run_name).select("day", "committed_at").collect()
+    finished = max((at for day, at in rows if day is None), default=dt.datetime.min)
+    return {day for day, at in rows if day is not None and at > finished}
 
 
-def _record_day(spark: SparkSession, run_name: str, day: dt.date) -> None:
+def _record_day(spark: SparkSession, run_name: str, day: dt.date | None) -> None:
+    """Note that a day is done, or with no day that the whole run is."""
     row = spark.createDataFrame([(run_name, day, dt.datetime.now())], "run_name string, day date, committed_at timestamp_ntz")
     ensure_database(spark, PROGRESS_TABLE.split(".")[0])
     row.write.mode("append").option("path", table_location(spark, PROGRESS_TABLE)).saveAsTable(PROGRESS_TABLE)
@@ -96,20 +98,22 @@ def gold_backfill(
 
     Orders created in the range are summarised once from all their messages, whatever day
     they were sent, and the result is written to the checkpoint folder; each day's partition
-    is then replaced from it and the day recorded in a progress table. A restart with the same
-    ``run_name`` skips recorded days. Partitions outside the range keep their rows.
+    is then replaced from it and the day recorded in a progress table. A restart after a stop with
+    the same ``run_name`` skips recorded days; a run after a finished one starts anew. Partitions outside the range keep their rows.
     """
     start, end = _as_date(start_day), _as_date(end_day)
     run_name = run_name or f"{table}:{start}:{end}"
-    pending = [d for d in _days(start, end) if d not in committed_days(spark, run_name)]
+    done = committed_days(spark, run_name)
+    pending = [d for d in _days(start, end) if d not in done]
     if pending:
         checkpoint_root(spark)
         in_range = orders.where(day_range_filter("creation_time", pending[0], pending[-1]))
         chats = messages.join(in_range.select("order_id").where(F.col("order_id").isNotNull()).distinct(), "order_id", "left_semi")
         summary = conversation_summary(in_range, chats).checkpoint()
         for day in pending:
-            replace_partitions(summary.where(F.col(PARTITION_COLUMN) == F.lit(day)), table, PARTITION_COLUMN)
+            replace_partitions(summary.where(F.col(PARTITION_COLUMN) == F.lit(day)), table, PARTITION_COLUMN, values=[day])
             _record_day(spark, run_name, day)
+    _record_day(spark, run_name, None)
     spark.catalog.refreshTable(table)
     return spark.read.table(table).where(F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end)))
 

@@ -59,11 +59,11 @@ def descriptor_not_null_check_job(spark: SparkSession, source_dir: str, since=CH
     return not_null_failures(read_source(spark, source_dir, ORDER_DESCRIPTORS), since)
 
 
-def monthly_order_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_order_metrics_job(spark: SparkSession, source_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Orders per creation month from 2022-09-01, at most 500 months, into the internal table
-    of the production target."""
+    of the build target."""
     metrics = monthly_order_metrics(read_source(spark, source_dir, ORDER_DESCRIPTORS))
-    schema = resolve_schema(spark, source_dir, DEFAULT_TARGET, INTERNAL_MODEL)
+    schema = resolve_schema(spark, source_dir, target, INTERNAL_MODEL)
     return materialize_table(metrics, f"{schema}.{INTERNAL_MODEL}")
 
 
@@ -147,12 +147,12 @@ def checked_metrics_build_job(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def publish_order_metrics_job(spark: SparkSession, source_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Rebuild the internal metrics, then republish them unchanged in the target's schema."""
-    monthly_order_metrics_job(spark, source_dir)
-    internal = spark.read.table(f"{resolve_schema(spark, source_dir, DEFAULT_TARGET, INTERNAL_MODEL)}.{INTERNAL_MODEL}")
-    schema = resolve_schema(spark, source_dir, target, PUBLISHED_MODEL)
-    return materialize_table(internal, f"{schema}.{PUBLISHED_MODEL}")
+def publish_order_metrics_job(
+    spark: SparkSession, source_dir: str, target: str = DEFAULT_TARGET, model: str = PUBLISHED_MODEL
+) -> DataFrame:
+    """Rebuild the internal metrics and republish them unchanged as ``model``, both in the target's schemas."""
+    internal = monthly_order_metrics_job(spark, source_dir, target)
+    return materialize_table(internal, f"{resolve_schema(spark, source_dir, target, model)}.{model}")
 
 
 # Storage layout of published data products: <root>/<folder>/<product id>.
@@ -166,7 +166,7 @@ def publish_at_location_job(spark: SparkSession, source_dir: str, root: str | No
     ``root`` defaults to the session's warehouse folder. The database name is the schema the
     published model resolves to under the production target.
     """
-    metrics = monthly_order_metrics(read_source(spark, source_dir, ORDER_DESCRIPTORS))
+    metrics = monthly_order_metrics(read_source(spark, source_dir, ORDER_DESCRIPTORS), limit=None)
     schema = resolve_schema(spark, source_dir, DEFAULT_TARGET, PUBLISHED_MODEL)
     base = root or spark.conf.get("spark.sql.warehouse.dir")
     return publish_at_location(metrics, f"{schema}_{PRODUCT_ID}", PUBLISHED_MODEL, base, PRODUCT_FOLDER, PRODUCT_ID)

@@ -1,20 +1,26 @@
 """Lake table writers: replace, replace partitions, drop-and-rebuild, create-if-absent, publish.
 
-Tables are catalog tables whose files live at ``<database location>/<table>``. They are
-registered as external tables with an explicit path, so a fresh session (or a new metastore)
-can re-attach files written by an earlier run, and a rerun overwrites them instead of failing
-on a leftover folder. The format is a parameter; Parquet is the default.
+Tables are external catalog tables whose files live under ``<database location>/<table>``. A
+whole replacement writes a new version folder there and then points the table at it, so readers
+see the old rows or the new ones, runs at the same time do not disturb each other, and a result
+stays readable after later runs. Old versions stay until an administrator removes them. A fresh
+session (or a new metastore) finds the latest complete version by its name. The format is a
+parameter; Parquet is the default.
 
 Before a partitioned write the rows are rebalanced on the partition column: adaptive execution
 then gives each day one task (and splits a day that is too large), so the table gets few,
 evenly sized files instead of one file per day per task.
 
-Replacing files is not atomic for Parquet: a reader during the write may see a partial table.
-Jobs therefore run every check before they write.
+Replacing single partitions rewrites files of the current version: a reader during that write may
+see a partial partition. Jobs therefore run every check before they write.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,12 +48,37 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Storage path of lake table ``name``; creates its database if needed."""
+VERSION_PREFIX = "version-"
+
+
+def _table_folder(spark: SparkSession, name: str) -> str:
     db, table = _split(name)
     return f"{ensure_database(spark, db)}/{table}"
 
 
+def _new_version(spark: SparkSession, name: str) -> str:
+    """A folder for a new version of the table; later versions have greater names."""
+    return f"{_table_folder(spark, name)}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage path of the rows of lake table ``name``; creates its database if needed.
+
+    That is where the catalog says, or else the latest complete version, or for a table without
+    versions its own folder.
+    """
+    folder = _table_folder(spark, name)
+    if spark.catalog.tableExists(name):
+        described = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").select("data_type").first()
+        if described:
+            return described[0].rstrip("/")
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/{VERSION_PREFIX}*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = sorted(f.getPath().getParent().toString() for f in found or [])
+    return versions[-1] if versions else folder
+
+
 def _read_path(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     try:
         return spark.read.format(fmt).load(path)
@@ -112,17 +143,33 @@ def replace_table(
     spark = df.sparkSession
     if enforce_schema:
         check_schema(df, name, partition_by, fmt)
-    writer = _prepared(df, partition_by).write.format(fmt).mode("overwrite").option("path", table_location(spark, name))
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(name)
-    return spark.read.table(name)
+    rows = _prepared(df, partition_by)
+    path = _new_version(spark, name)
+    writer = rows.write.format(fmt)
+    (writer if partition_by is None else writer.partitionBy(partition_by)).save(path)
+    _point_table_at(spark, name, path, rows.schema, partition_by, fmt)
+    return spark.read.schema(rows.schema).format(fmt).load(path)
+
+
+def _point_table_at(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None, fmt: str) -> None:
+    """Make the catalog table ``name`` read the files in ``path``. Of runs at the same time the last one wins."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    partitions = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    created = False
+    while not created:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        try:
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{partitions} LOCATION '{path}'")
+            created = True
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def materialize_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Drop any table of that name and rebuild it from ``df``; the schema may change freely."""
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Rebuild the table from ``df``; the schema may change freely. An old table stays until then."""
     return replace_table(df, name, fmt=fmt, enforce_schema=False)
 
 
@@ -142,8 +189,12 @@ def create_table_if_absent(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT)
     return spark.read.table(name)
 
 
-def replace_partitions(df: DataFrame, name: str, partition_by: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace only the partitions present in ``df``; other partitions keep their rows.
+def replace_partitions(
+    df: DataFrame, name: str, partition_by: str, fmt: str = DEFAULT_FORMAT, values: Iterable = ()
+) -> DataFrame:
+    """Replace the partitions present in ``df`` and those in ``values``; others keep their rows.
+
+    A partition that is in ``values`` but has no rows in ``df`` ends up empty.
 
     Uses dynamic partition overwrite on the table's path, then re-attaches the table so the
     catalog sees new partitions. Returns the whole stored table.
@@ -158,6 +209,11 @@ def replace_partitions(df: DataFrame, name: str, partition_by: str, fmt: str = D
         .partitionBy(partition_by)
         .save(table_location(spark, name))
     )
+    if values:
+        filled = {r[0] for r in df.select(partition_by).distinct().collect()}
+        empty = df.drop(partition_by).limit(0)
+        for value in sorted(set(values) - filled):
+            empty.write.format(fmt).mode("overwrite").save(f"{table_location(spark, name)}/{partition_by}={value}")
     register_table(spark, name, fmt, partitioned=True)
     return spark.read.table(name)
 

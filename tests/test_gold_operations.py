@@ -29,10 +29,13 @@ def test_backfill_resumes_without_redoing_days(spark, sf_small):
     day2 = rows.where(F.col("p_creation_date") == dt.date(2023, 1, 2)).count()
     fresh = conversation_summary(orders, messages).where(F.col("p_creation_date") == dt.date(2023, 1, 2)).count()
     assert day2 == 2 * fresh
-    assert gold.committed_days(spark, "resume-test") == {dt.date(2023, 1, d) for d in (1, 2, 3)}
+    # The run is finished now, so the next one redoes every day, among them the doubled one.
+    assert gold.committed_days(spark, "resume-test") == set()
     want = conversation_summary(orders, messages).where(F.col("p_creation_date").isin(dt.date(2023, 1, 1), dt.date(2023, 1, 3)))
     got = rows.where(F.col("p_creation_date") != dt.date(2023, 1, 2))
     assert bag(tuple(r) for r in got.collect()) == bag(tuple(r) for r in want.collect())
+    again = gold.gold_backfill(spark, orders, messages, "2023-01-01", "2023-01-03", run_name="resume-test", table="gold.t_backfill")
+    assert again.where(F.col("p_creation_date") == dt.date(2023, 1, 2)).count() == fresh
 
 
 def test_query_gold_sql_binds_parameters(spark, sf_small):
