@@ -26,6 +26,8 @@ LEAST_WORDS = 5
 MOST_BITS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 EDIT_SIMILARITY = 0.9
+# Up to so many line hashes (8 MB) go to every task, which spares a shuffle of all lines.
+BROADCAST_LINES = 1_000_000
 
 
 def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -103,6 +105,8 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of lines whose words are similar enough."""
     pairs = stored(pairs.distinct())
     wanted = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     spelled = stored(texts.mapInArrow(_spelled, "line long, words binary").join(wanted, "line", "left_semi").dropDuplicates(["line"]))
     both = pairs.join(spelled.toDF("src", "a"), "src").join(spelled.toDF("dst", "b"), "dst").select("src", "dst", "a", "b")
     return stored(both.mapInArrow(_similar, "src long, dst long"))
