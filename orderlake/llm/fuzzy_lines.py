@@ -26,6 +26,9 @@ LEAST_WORDS = 5
 MOST_BITS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 EDIT_SIMILARITY = 0.9
+# The weight of a word by its bytes. Short words are the frequent ones of most languages; at full
+# weight they would make unrelated lines alike.
+WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
 # Up to so many line hashes (8 MB) go to every task, which spares a shuffle of all lines.
 BROADCAST_LINES = 1_000_000
 
@@ -42,16 +45,24 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return tuple(x[long_enough] for x in (docs, line[begins] - first_line, begins, ends))
 
 
-def _hashes(words: Words, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An identity and a SimHash for each line."""
+def _identities(words: Words, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each line's word sequence, where the lines start among their words, and those words."""
     sizes = ends - begins
-    owner = np.repeat(np.arange(len(begins)), sizes)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own = words.hashes[begins[owner] + at]
     starts = np.cumsum(sizes) - sizes
-    identity = mixed(np.add.reduceat(own * (mixed(at.astype(np.uint64)) | np.uint64(1)), starts))
-    votes = np.add.reduceat(np.unpackbits(own.view(np.uint8).reshape(-1, 8), axis=1), starts, axis=0, dtype=np.int32)
-    return identity, np.packbits(2 * votes > sizes[:, None], axis=1).view(np.uint64).ravel()
+    at = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+    own = np.repeat(begins, sizes) + at
+    return mixed(np.add.reduceat(words.hashes[own] * (mixed(at.astype(np.uint64)) | np.uint64(1)), starts)), starts, own
+
+
+def _simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each line the bits that most of its words' hashes have, by weight; two bits are counted at a time."""
+    half, low = np.add.reduceat(weights, starts) // np.uint64(2), np.uint64(0xFFFFFFFF)
+    found = np.zeros(len(starts), np.uint64)
+    for bit in range(32):
+        votes = np.add.reduceat((hashes >> np.uint64(bit) & np.uint64(0x100000001)) * weights, starts)
+        found |= (votes & low > half).astype(np.uint64) << np.uint64(bit)
+        found |= (votes >> np.uint64(32) > half).astype(np.uint64) << np.uint64(bit + 32)
+    return found
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +70,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in hashed_words(batch.column(1), ALPHANUMERIC, lower=True):
             docs, numbers, begins, ends = _lines(words)
             if len(docs):
-                identity, simhash = _hashes(words, begins, ends)
+                identity, starts, own = _identities(words, begins, ends)
+                simhash = _simhashes(words.hashes[own], WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)], starts)
                 arrays = [batch.column(0)[words.rows].take(pa.array(docs)), *(pa.array(x) for x in (numbers, identity.view(np.int64), simhash.view(np.int64)))]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "number", "line", "simhash"])
 
@@ -69,8 +81,9 @@ def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in hashed_words(batch.column(0), ALPHANUMERIC, lower=True):
             _, _, begins, ends = _lines(words)
             if len(begins):
-                values = [words.hashes[b:e].tobytes() for b, e in zip(begins, ends)]
-                yield pa.RecordBatch.from_arrays([pa.array(_hashes(words, begins, ends)[0].view(np.int64)), pa.array(values)], ["line", "words"])
+                identity, at = np.unique(_identities(words, begins, ends)[0], return_index=True)
+                values = [words.hashes[b:e].astype(np.uint32).tobytes() for b, e in zip(begins[at], ends[at])]
+                yield pa.RecordBatch.from_arrays([pa.array(identity.view(np.int64)), pa.array(values)], ["line", "words"])
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -95,20 +108,22 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         close = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
             most = (1 - EDIT_SIMILARITY) * max(len(a), len(b)) + 1e-9
             close.append(abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most)
         yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _word_sequences(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The words, as 32-bit hashes, of the given ``line`` identities."""
+    if lines.count() <= BROADCAST_LINES:
+        lines = F.broadcast(lines)
+    return stored(texts.mapInArrow(_spelled, "line long, words binary").join(lines, "line", "left_semi").dropDuplicates(["line"]))
+
+
+def _links(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
     """The pairs of lines whose words are similar enough."""
-    pairs = stored(pairs.distinct())
-    wanted = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()
-    if wanted.count() <= BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    spelled = stored(texts.mapInArrow(_spelled, "line long, words binary").join(wanted, "line", "left_semi").dropDuplicates(["line"]))
-    both = pairs.join(spelled.toDF("src", "a"), "src").join(spelled.toDF("dst", "b"), "dst").select("src", "dst", "a", "b")
+    both = pairs.distinct().join(spelled.toDF("src", "a"), "src").join(spelled.toDF("dst", "b"), "dst").select("src", "dst", "a", "b")
     return stored(both.mapInArrow(_similar, "src long, dst long"))
 
 
@@ -129,13 +144,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = distinct.select("line", "simhash", F.explode(F.array(*keys)).alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").select("key", "hub")
     members = stored(keyed.join(hubs, "key"))
+    spelled = _word_sequences(docs.select("text"), stored(members.select("line").distinct()))
     differing = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
     stars = (
         members.join(distinct.toDF("hub", "hub_hash"), "hub")
         .where((F.col("line") != F.col("hub")) & (differing("simhash", "hub_hash") <= MOST_BITS))
         .select(F.col("line").alias("src"), F.col("hub").alias("dst"))
     )
-    links = _links(stars, docs.select("text"))
+    links = _links(stars, spelled)
 
     parts = smallest_reachable(links).withColumnRenamed("node", "line")
     grouped = stored(members.join(parts, "line", "left").select("key", "line", "simhash", F.coalesce("component_id", "line").alias("part")))
@@ -146,7 +162,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     outer = grouped.join(largest, "key").where("part != largest").select("key", *(F.col(c).alias(f"outer_{c}") for c in ("line", "simhash", "part")))
     apart = (F.col("part") != F.col("outer_part")) & (differing("simhash", "outer_simhash") <= MOST_BITS)
-    more = _links(outer.join(grouped, (outer["key"] == grouped["key"]) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), docs.select("text"))
+    more = _links(outer.join(grouped, (outer["key"] == grouped["key"]) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), spelled)
 
     groups = smallest_reachable(links.unionByName(more)).withColumnRenamed("node", "line")
     placed = found.join(groups, "line", "left").select(
