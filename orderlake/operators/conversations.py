@@ -8,24 +8,21 @@ caller names. The sequence makes every column deterministic even when times tie.
 Scale design. Every column except ``second_message_sent_at`` is a decomposable aggregate
 (``min``/``max`` over a struct whose leading fields are the sequence key), so Spark computes it
 with partial aggregation: a chat holding a large share of all messages is pre-reduced inside
-each map task and never lands whole in one task. The time of the second message is a
-second-order statistic; it is computed in a second pass that compares every message time with
-its order's first time. That pass joins messages to a one-row-per-order table with
-:func:`orderlake.operators.skew.salted_join`: chats holding at least ``hot_share`` of a sample
-of the messages (a list bounded by ``1 / hot_share``) are spread over many tasks, and the
-counts are reduced by partial aggregation before the final shuffle.
+each map task and never lands whole in one task. The time of the second message comes
+from the first two rows of each order by time: Spark keeps two rows per order in each map task
+before the shuffle, so a hot chat needs no special care there either. Both parts are partitioned by
+order, and so is the join with the orders: the summary is not shuffled again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.roles import COURIER, CUSTOMER, sender_role
 from orderlake.functions.timeparts import calendar_day, epoch_micros, whole_seconds_between
-from orderlake.operators.skew import hot_keys, salted_join
 
 # Column order of the gold table; the partition column comes last.
 GOLD_COLUMNS = [
@@ -55,9 +52,6 @@ DEFAULT_TIE_BREAKERS = ("user_type", "order_stage", "from_id", "to_id", "sender_
 STAGE_FINAL = "final"
 STAGE_OPENING = "opening"
 
-# Orders holding at least this share of the messages are spread over many tasks in the second pass.
-DEFAULT_HOT_SHARE = 0.001
-
 
 def classify_senders(messages: DataFrame) -> DataFrame:
     """Add ``user_type``: 'Courier', 'Customer' or 'Unidentified user type', decided by ids."""
@@ -101,14 +95,15 @@ def summarize_messages(
     stage: str = STAGE_FINAL,
     tie_breakers: Sequence[str] = DEFAULT_TIE_BREAKERS,
     time_col: str = "message_sent_time",
-    hot_share: float = DEFAULT_HOT_SHARE,
+    null_keys: bool = True,
 ) -> DataFrame:
     """One row per distinct ``key`` value (NULL included) with the ten message columns.
 
     ``messages`` must have ``user_type`` (see :func:`classify_senders`). Repeated rows count as
     separate messages. ``stage`` selects the stage rule: ``"final"`` gives the last non-NULL
     stage in sequence, ``"opening"`` the last non-NULL stage among the messages at the first
-    message's instant.
+    message's instant. ``null_keys=False`` promises that ``key`` is never NULL, which spares a
+    shuffle of the summary.
     """
     if stage not in (STAGE_FINAL, STAGE_OPENING):
         raise ValueError(f"stage must be {STAGE_FINAL!r} or {STAGE_OPENING!r}, got {stage!r}")
@@ -131,19 +126,18 @@ def summarize_messages(
         F.max(ts).alias("last_message_time"),
         F.min(F.struct(seq.alias("k"), role.alias("role")))["role"].alias("first_message_by"),
         stage_value.alias("last_message_order_stage"),
-        F.count_if(ts.isNull()).alias("_null_times"),
-        F.count(F.lit(1)).alias("_messages"),
     )
 
-    second = _second_pass(messages, first_pass, key, time_col, hot_share)
-    joined = first_pass.join(second, first_pass[key].eqNullSafe(second["_k"]), "left")
-    t1 = F.col("conversation_started_at")
-    second_time = (
-        F.when(F.col("_null_times") >= 2, F.lit(None))
-        .when(F.col("_null_times") == 1, t1)
-        .when(F.col("_at_first") >= 2, t1)
-        .otherwise(F.col("_after_first"))
+    by_time = Window.partitionBy("_k").orderBy(F.col("_ts").asc_nulls_first())
+    second = (
+        messages.select(F.col(key).alias("_k"), ts.alias("_ts"))
+        .withColumn("_place", F.row_number().over(by_time))
+        .where("_place <= 2")
+        .groupBy("_k")
+        .agg(F.max(F.when(F.col("_place") == 2, F.col("_ts"))).alias("_second"))
     )
+    same = first_pass[key].eqNullSafe(second["_k"]) if null_keys else first_pass[key] == second["_k"]
+    joined = first_pass.join(second, same, "left")
     return joined.select(
         first_pass[key].alias(key),
         "first_courier_message",
@@ -153,25 +147,9 @@ def summarize_messages(
         "conversation_started_at",
         "last_message_time",
         "first_message_by",
-        second_time.cast(messages.schema[time_col].dataType).alias("second_message_sent_at"),
+        F.col("_second").alias("second_message_sent_at"),
         "last_message_order_stage",
-        whole_seconds_between(t1, second_time).alias("first_response_time_delay_seconds"),
-    )
-
-
-def _second_pass(messages: DataFrame, first_pass: DataFrame, key: str, time_col: str, hot_share: float) -> DataFrame:
-    """Per order without NULL times and with two or more messages: how many messages share the
-    first time (``_at_first``) and the earliest later time (``_after_first``)."""
-    ts = F.col(time_col)
-    candidates = first_pass.where((F.col("_null_times") == 0) & (F.col("_messages") >= 2)).select(
-        F.col(key).alias("_k"), F.col("conversation_started_at").alias("_t1")
-    )
-    times = messages.where(ts.isNotNull()).select(F.col(key).alias("_k"), ts.alias("_ts"))
-    hot = hot_keys(times, "_k", hot_share, include_null=True)
-    rows = salted_join(times, candidates, "_k", hot, null_safe=True)
-    return rows.groupBy("_k").agg(
-        F.count_if(F.col("_ts") == F.col("_t1")).alias("_at_first"),
-        F.min(F.when(F.col("_ts") > F.col("_t1"), F.col("_ts"))).alias("_after_first"),
+        whole_seconds_between(F.col("conversation_started_at"), F.col("_second")).alias("first_response_time_delay_seconds"),
     )
 
 
@@ -181,7 +159,6 @@ def conversation_summary(
     stage: str = STAGE_FINAL,
     tie_breakers: Sequence[str] = DEFAULT_TIE_BREAKERS,
     include_orphans: bool = False,
-    hot_share: float = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
     """The gold table: one row per ``orders`` row (repeated rows included), in gold column order.
 
@@ -193,7 +170,7 @@ def conversation_summary(
     classified = classify_senders(messages) if "user_type" not in messages.columns else messages
     if not include_orphans:
         classified = classified.where(F.col("order_id").isNotNull())
-    summary = summarize_messages(classified, "order_id", stage, tie_breakers, hot_share=hot_share)
+    summary = summarize_messages(classified, "order_id", stage, tie_breakers, null_keys=include_orphans)
 
     order_rows = orders.select(
         "order_id", "city_code", F.col("creation_time").alias("order_created_at")

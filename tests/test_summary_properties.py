@@ -109,12 +109,14 @@ def test_independent_of_order_and_partitioning(spark, sf_small):
     assert len(base) == orders.count()
 
 
-def test_plan_aggregates_partially_and_never_windows_a_chat(spark, sf_small):
+def test_plan_reduces_chats_before_the_shuffle_and_reads_messages_twice(spark, sf_small):
     orders = spark.read.parquet(f"{sf_small}/delivery_orders.parquet")
     messages = spark.read.parquet(f"{sf_small}/chat_messages.parquet")
     gold = conversation_summary(orders, messages)
     plan = gold._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
+    assert plan.count("row_number(), 2, Partial") == plan.count("Window [") == 1
+    assert plan.count("FileScan") == 3
+    assert "explode" not in plan.lower()
     assert "partial_min" in plan and "partial_count" in plan
     assert "ReadSchema: struct<sender_app_type:string,customer_id:bigint,from_id:bigint,to_id:bigint,order_id:bigint" in plan
     assert "chat_started_by_message" not in plan
