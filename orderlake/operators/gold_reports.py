@@ -103,17 +103,20 @@ def unanswered_conversations(gold: DataFrame) -> DataFrame:
     )
 
 
-def sample_rows(gold: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by a seeded hash of its values.
+def sample_rows(rows: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keep each row with probability ``fraction``, decided by a seeded hash.
 
-    The decision depends only on the row and the seed, never on partitioning or row order, so
-    the same seed and input return the same rows on any cluster and after any retry. Identical
-    rows share their decision.
+    The hash covers the row's values and its number among identical rows, so repeated rows are
+    decided independently. The same seed and input return the same rows on any cluster and after
+    any retry.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
-    unit = F.xxhash64(F.lit(seed), *[F.col(c) for c in gold.columns]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(2.0**63)
-    return gold.where(unit < F.lit(fraction))
+    numbered = rows.groupBy(*rows.columns).agg(F.count("*").alias("_times")).select(
+        *rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times"))).alias("_number")
+    )
+    unit = F.xxhash64(F.lit(seed), *numbered.columns).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(2.0**63)
+    return numbered.where(unit < F.lit(fraction)).drop("_number")
 
 
 def time_to_first_courier_reply(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import bounded_string
-from orderlake.operators.conversations import GOLD_COLUMNS, conversation_summary
+from orderlake.operators.conversations import conversation_summary
 from orderlake.operators.gold_reports import sample_rows
 from orderlake.plans.conversations import (
     CONVERSATION_SUMMARY_SQL,
@@ -169,10 +169,11 @@ def query_gold_sql_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sampled_conversation_audit_job(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A seeded random sample of gold rows for manual review of chats."""
-    orders = read_source(spark, source_dir, DELIVERY_ORDERS)
-    messages = read_source(spark, source_dir, CHAT_MESSAGES)
-    return sample_rows(conversation_summary(orders, messages), fraction, seed).select(*GOLD_COLUMNS)
+    """A seeded random sample of gold rows for manual review of chats. Only sampled chats are summarised."""
+    orders = read_source(spark, source_dir, DELIVERY_ORDERS).select("order_id", "city_code", "creation_time")
+    sampled = sample_rows(orders, fraction, seed)
+    messages = read_source(spark, source_dir, CHAT_MESSAGES).join(sampled.select("order_id"), "order_id", "left_semi")
+    return conversation_summary(sampled, messages)
 
 
 SOURCE_ORDERS_TABLE = "source.public_orders"

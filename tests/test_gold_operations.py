@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_bag, bag, duck
 from orderlake.models import forecast, risk
 from orderlake.operators.conversations import conversation_summary
+from orderlake.operators import gold_reports
 from orderlake.plans import conversations, gold
 from orderlake.sources.files import read_source
 
@@ -57,6 +58,11 @@ def test_sample_is_a_stable_subset(spark, sf_small):
         assert rows_a.count(row) <= full.count(row)
 
 
+def test_repeated_rows_are_sampled_independently(spark):
+    rows = spark.range(2000).selectExpr("1L AS order_id", "CAST(NULL AS string) AS city_code")
+    assert 400 <= gold_reports.sample_rows(rows, 0.25).count() <= 600
+
+
 def test_models_score_every_chat(spark, sf_small):
     risk_rows = risk.cancellation_risk_job(spark, sf_small)
     assert risk_rows.where(F.col("cancel_probability").isNull()).count() == 0
