@@ -80,7 +80,7 @@ def cancellation_risk(orders: DataFrame, messages: DataFrame) -> DataFrame:
     chats = _chat_frame(gold).join(opening_features(gold, messages), "order_id", "left").fillna(
         0, ["early_customer", "early_courier", "early_messages"]
     )
-    chats = chats.withColumn("known", F.col("final_stage").isin(*TERMINAL_STAGES)).withColumn(
+    chats = chats.withColumn("known", F.coalesce(F.col("final_stage").isin(*TERMINAL_STAGES), F.lit(False))).withColumn(
         "label", (F.col("final_stage") == CANCELLED).cast("double")
     )
     cats, vecs = _categorical(["city", "opener", "weekday"])
