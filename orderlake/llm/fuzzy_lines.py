@@ -1,11 +1,12 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line of the corpus.
 
 A line counts by its words, in lower case and without punctuation. Every distinct line gets a
-64-bit SimHash of its words. Two hashes that differ in at most three bits always agree in two of
-five blocks, and many that differ in up to eight do, so lines are matched on each pair of blocks.
-Each shared pair has a hub with which its other lines are compared; where lines stay apart, those
-outside the largest group are compared with the rest. A link needs an edit similarity of 0.9 over
-the words.
+64-bit SimHash of its words, in which the second "is" of a line is another word than the first: a
+phrase said sixty times would otherwise outweigh all else and make unlike lines alike. Two hashes
+that differ in at most three bits always agree in two of five blocks, and many that differ in up
+to eight do, so lines are matched on each pair of blocks. Each shared pair has a hub, its most
+frequent line, with which its other lines are compared; where lines stay apart, those outside the
+largest group are compared with the rest. A link needs an edit similarity of 0.9 over the words.
 """
 
 from __future__ import annotations
@@ -54,6 +55,18 @@ def _identities(words: Words, begins: np.ndarray, ends: np.ndarray) -> tuple[np.
     return mixed(np.add.reduceat(words.hashes[own] * (mixed(at.astype(np.uint64)) | np.uint64(1)), starts)), starts, own
 
 
+def _told_apart(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of words, other ones for each further time that a word comes in its line."""
+    line = np.repeat(np.arange(len(starts), dtype=np.uint64), np.diff(starts, append=len(hashes)))
+    keys = hashes ^ mixed(line)
+    order = np.argsort(keys)
+    at = np.arange(len(keys))
+    first = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    times = np.empty(len(keys), np.uint64)
+    times[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return np.where(times > 0, mixed(hashes + times), hashes)
+
+
 def _simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each line the bits that most of its words' hashes have, by weight; two bits are counted at a time."""
     half, low = np.add.reduceat(weights, starts) // np.uint64(2), np.uint64(0xFFFFFFFF)
@@ -71,7 +84,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, numbers, begins, ends = _lines(words)
             if len(docs):
                 identity, starts, own = _identities(words, begins, ends)
-                simhash = _simhashes(words.hashes[own], WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)], starts)
+                weights = WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
+                simhash = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
                 arrays = [batch.column(0)[words.rows].take(pa.array(docs)), *(pa.array(x) for x in (numbers, identity.view(np.int64), simhash.view(np.int64)))]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "number", "line", "simhash"])
 
@@ -136,18 +150,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     have such lines. Rows that share a ``doc_id`` are one document.
     """
     found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_occurrences, "doc_id long, number long, line long, simhash long"))
-    distinct = stored(found.groupBy("line").agg(F.min("simhash").alias("simhash")))
+    distinct = stored(found.groupBy("line").agg(F.min("simhash").alias("simhash"), F.count("*").alias("times")))
     keys = []
     for k, (a, b) in enumerate(combinations(BLOCKS, 2)):
         parts = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in (a, b)]
         keys.append(F.shiftleft(parts[0], 17).bitwiseOR(F.shiftleft(parts[1], 4)).bitwiseOR(F.lit(k)))
-    keyed = distinct.select("line", "simhash", F.explode(F.array(*keys)).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("last")).where("hub < last").select("key", "hub")
-    members = stored(keyed.join(hubs, "key"))
+    keyed = distinct.select("line", "simhash", "times", F.explode(F.array(*keys)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
+    members = stored(keyed.join(shared, "key"))
+    hubs = members.groupBy("key").agg(F.max(F.struct("times", "line", "simhash")).alias("hub")).select("key", F.col("hub.line").alias("hub"), F.col("hub.simhash").alias("hub_hash"))
     spelled = _word_sequences(docs.select("text"), stored(members.select("line").distinct()))
     differing = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
     stars = (
-        members.join(distinct.toDF("hub", "hub_hash"), "hub")
+        members.join(hubs, "key")
         .where((F.col("line") != F.col("hub")) & (differing("simhash", "hub_hash") <= MOST_BITS))
         .select(F.col("line").alias("src"), F.col("hub").alias("dst"))
     )

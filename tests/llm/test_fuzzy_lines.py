@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from orderlake.llm.fuzzy_lines import edit_distance, repeated_lines
+from orderlake.llm.fuzzy_lines import _occurrences, edit_distance, repeated_lines
 
 
 def test_edit_distance_matches_the_plain_recurrence():
@@ -49,3 +49,22 @@ def test_most_lines_with_one_other_word_are_found(spark):
     found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r["doc_id"] >= 1000 and r["lines"] == [0] for r in found)
     assert len(found) >= 140
+
+
+def test_a_phrase_said_many_times_does_not_make_lines_alike(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    rows = [(i, " ".join([*(word() for _ in range(40)), *["is onhe"] * 40])) for i in range(100)]
+    assert repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    simhashes = [r["simhash"] for r in spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(_occurrences, "doc_id long, number long, line long, simhash long").collect()]
+    apart = [((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(simhashes, simhashes[1:])]
+    assert sum(apart) / len(apart) > 10
+
+
+def test_copies_of_one_line_with_different_edits_are_one_group(spark):
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    line = [word() for _ in range(100)]
+    rows = [(i, " ".join([*line[:i], *([word()] if i else line[:1]), *line[i + 1 :]])) for i in range(0, 60)]
+    found = {r["doc_id"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert 0 not in found and len(found) >= 50
