@@ -1,7 +1,8 @@
 """MLlib models over chat features: cancellation risk and expected first response delay.
 
 Features come from Spark aggregations (partial aggregation, skew-safe joins) and the models
-are trained with distributed MLlib estimators; nothing is collected to the driver.
+are trained with distributed MLlib estimators; nothing is collected to the driver. The feature
+table is written once, as fitting and scoring read it many times.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from orderlake.functions.text import normalize_token
 from orderlake.functions.timeparts import epoch_micros
 from orderlake.operators.conversations import conversation_summary
 from orderlake.operators.skew import join_split_hot
+from orderlake.session import stored
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, read_source
 
 # Final stages that close a chat's outcome; any other final stage means the order is ongoing.
@@ -76,13 +78,14 @@ def cancellation_risk(orders: DataFrame, messages: DataFrame) -> DataFrame:
     message counts by role in the opening window. Output per chat: whether its outcome is
     known, the observed label, and the predicted chance of ending CANCELLED.
     """
-    gold = conversation_summary(orders, messages)
+    gold = stored(conversation_summary(orders, messages))
     chats = _chat_frame(gold).join(opening_features(gold, messages), "order_id", "left").fillna(
         0, ["early_customer", "early_courier", "early_messages"]
     )
     chats = chats.withColumn("known", F.coalesce(F.col("final_stage").isin(*TERMINAL_STAGES), F.lit(False))).withColumn(
         "label", (F.col("final_stage") == CANCELLED).cast("double")
     )
+    chats = stored(chats)
     cats, vecs = _categorical(["city", "opener", "weekday"])
     assembler = VectorAssembler(
         inputCols=vecs + ["hour", "first_delay", "early_customer", "early_courier", "early_messages"], outputCol="features"
@@ -115,7 +118,7 @@ def response_delay(orders: DataFrame, messages: DataFrame, slow_factor: float =
     """
     gold = conversation_summary(orders, messages)
     chats = _chat_frame(gold).where(F.col("delay").isNotNull()).withColumn("hour_cat", F.col("hour").cast("int").cast("string"))
-    chats = chats.withColumn("target", F.log1p(F.greatest(F.col("delay"), F.lit(0)).cast("double")))
+    chats = stored(chats.withColumn("target", F.log1p(F.greatest(F.col("delay"), F.lit(0)).cast("double"))))
     cats, vecs = _categorical(["city", "opener", "weekday", "hour_cat"])
     assembler = VectorAssembler(inputCols=vecs, outputCol="features")
     model = Pipeline(stages=[*cats, assembler, LinearRegression(labelCol="target", regParam=0.01)]).fit(chats)

@@ -121,6 +121,22 @@ def register_table(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT, pa
     spark.catalog.refreshTable(name)
 
 
+def declare_table(df: DataFrame, name: str, partition_by: Iterable[str], fmt: str = DEFAULT_FORMAT) -> None:
+    """Make sure that a table with the columns of ``df`` exists, so that it can be read before it has rows.
+
+    Rows already stored at the table's location become part of it.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        return
+    path, partition_by = table_location(spark, name), list(partition_by)
+    df.limit(0).write.format(fmt).mode("append").partitionBy(*partition_by).save(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    partitions = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt} PARTITIONED BY ({partitions}) LOCATION '{path}'")
+    register_table(spark, name, fmt, partitioned=True)
+
+
 def _prepared(df: DataFrame, partition_by: str | None) -> DataFrame:
     if partition_by is None:
         return df

@@ -73,6 +73,22 @@ def test_models_score_every_chat(spark, sf_small):
     ).fetchone()[0]
 
 
+def test_cancellation_model_learns_a_known_pattern(spark):
+    """Made-up chats: nine of ten end CANCELLED in one city, one of ten in the other."""
+    n = 400
+    orders = spark.range(n).selectExpr(
+        "id AS order_id", "IF(id % 2 = 0, 'AAA', 'BBB') AS city_code", "TIMESTAMP_NTZ '2023-01-01 10:00:00' AS creation_time"
+    )
+    messages = spark.range(2 * n).selectExpr(
+        "'Customer iOS' AS sender_app_type", "1L AS customer_id", "1L + id % 2 AS from_id", "2L - id % 2 AS to_id",
+        "false AS chat_started_by_message", "id DIV 2 AS order_id",
+        "IF((id DIV 4) % 10 = 0, (id DIV 2) % 2 = 1, (id DIV 2) % 2 = 0) AS cancelled", "2L AS courier_id",
+        "TIMESTAMP_NTZ '2023-01-01 10:05:00' + make_dt_interval(0, 0, id % 2) AS message_sent_time",
+    ).withColumn("order_stage", F.when(F.col("cancelled"), "CANCELLED").otherwise("DELIVERED")).drop("cancelled")
+    chance = {r["city_code"]: r["p"] for r in risk.cancellation_risk(orders, messages).groupBy("city_code").agg(F.avg("cancel_probability").alias("p")).collect()}
+    assert chance["AAA"] > 0.8 and chance["BBB"] < 0.2
+
+
 def test_forecast_extends_history(spark, sf_small):
     got = forecast.monthly_order_forecast_job(spark, sf_small)
     kinds = {r["kind"] for r in got.collect()}
