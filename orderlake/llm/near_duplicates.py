@@ -3,8 +3,8 @@
 1. Every text becomes a set of five-word shingles. One pass keeps the smallest hash of each of 180
    buckets as a 16-bit register: its count of leading zeros and its next ten bits.
 2. Texts with equal sets form one class; only one document of a class goes on.
-3. Registers are banded by six. At a similarity of 0.85 all 30 bands of a pair differ with a
-   chance below one in a million. Buckets are never expanded into pairs.
+3. Registers are banded, by as many as let all bands of a pair at the least similarity differ with a
+   chance below one in a million: six at 0.85, five at 0.8. Buckets are never expanded into pairs.
 4. Among the classes that share a band, shingles that only one class has are counted. A class with
    too many of them cannot reach the similarity with any other and is left out, which is exact.
 5. In each band the class with the fewest such shingles is the hub, and the others are compared
@@ -17,7 +17,7 @@ Everything between documents travels as rows of Spark tables in the shared check
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,9 @@ from orderlake.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BANDS, BAND_REGISTERS = 30, 6
-REGISTERS = BANDS * BAND_REGISTERS
+CORPUS_SIMILARITY_PERCENT = 80
+REGISTERS = 180
+MISSED_PAIRS = 1e-6
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
 MEMBERS_PER_BLOCK = 2000
@@ -85,18 +86,35 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of each class that has a shingle in it."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, BANDS, BAND_REGISTERS)
-        keys = np.arange(BANDS, dtype=np.uint64)[None, :] + np.uint64(1)
-        for k in range(BAND_REGISTERS):
-            keys = mixed(keys ^ table[:, :, k].astype(np.uint64))
-        filled = (table != EMPTY).any(axis=2)
-        nodes = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), BANDS).reshape(-1, BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[filled]), pa.array(keys[filled].view(np.int64))], ["node", "band"])
+def registers_per_band(percent: int) -> int:
+    """The most registers a band can have so that pairs of this similarity nearly always share one."""
+    fits = [
+        size for size in range(1, REGISTERS + 1)
+        if REGISTERS % size == 0 and (1 - (percent / 100) ** size) ** (REGISTERS // size) < MISSED_PAIRS
+    ]
+    if not fits:
+        raise ValueError(f"{REGISTERS} registers do not find pairs that are {percent}% the same")
+    return max(fits)
+
+
+def _bands(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    size = registers_per_band(percent)
+    bands = REGISTERS // size
+
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each band of each class that has a shingle in it."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, bands, size)
+            keys = np.arange(bands, dtype=np.uint64)[None, :] + np.uint64(1)
+            for k in range(size):
+                keys = mixed(keys ^ table[:, :, k].astype(np.uint64))
+            filled = (table != EMPTY).any(axis=2)
+            nodes = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), bands).reshape(-1, bands)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[filled]), pa.array(keys[filled].view(np.int64))], ["node", "band"])
+
+    return banded
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,39 +125,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["node", "shingles"])
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose registers allow the similarity, five standard errors below it at the least."""
-    least = SIMILARITY_PERCENT / 100
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (2, 3))
-        used = ((a != EMPTY) | (b != EMPTY)).sum(axis=1)
-        equal = ((a == b) & (a != EMPTY)).sum(axis=1)
-        chance = 1 / (3 << MANTISSA_BITS)  # two different minima agree in zeros and mantissa about this often
-        estimate = (equal / used - chance) / (1 - chance)
-        yield batch.filter(pa.array(estimate >= least - 5 * np.sqrt(least * (1 - least) / used) - 1 / used))
-
-
-def _linked_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Links between the left classes and right classes of other components, on whole sets."""
-    found: list[tuple[int, int]] = []
-    if len(left) and len(right):
-        values, ids = np.unique(np.concatenate(list(right["shingles"])), return_inverse=True)
-        sizes = right["shingles"].map(len).to_numpy()
-        begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        nodes, parts = right["node"].to_numpy(), right["component_id"].to_numpy()
-        for node, part, shingles in zip(left["node"], left["component_id"], left["shingles"]):
-            at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
-            has = np.zeros(len(values), np.int32)
-            has[at[values[at] == shingles]] = 1
-            common = np.add.reduceat(has[ids], begins)
-            close = (100 * common >= SIMILARITY_PERCENT * (sizes + len(shingles) - common)) & (parts != part)
-            found += [(node, other) for other in nodes[close]]
-    return pd.DataFrame(found, columns=["src", "dst"]).astype("int64")
-
-
-def _links_between_parts(clusters: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+def _likely(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    least = percent / 100
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose registers allow the similarity, five standard errors below it at the least."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (2, 3))
+            used = ((a != EMPTY) | (b != EMPTY)).sum(axis=1)
+            equal = ((a == b) & (a != EMPTY)).sum(axis=1)
+            chance = 1 / (3 << MANTISSA_BITS)  # two different minima agree in zeros and mantissa about this often
+            estimate = (equal / used - chance) / (1 - chance)
+            yield batch.filter(pa.array(estimate >= least - 5 * np.sqrt(least * (1 - least) / used) - 1 / used))
+
+    return likely
+
+
+def _linked_in_block(percent: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def linked(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        """Links between the left classes and right classes of other components, on whole sets."""
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            values, ids = np.unique(np.concatenate(list(right["shingles"])), return_inverse=True)
+            sizes = right["shingles"].map(len).to_numpy()
+            begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            nodes, parts = right["node"].to_numpy(), right["component_id"].to_numpy()
+            for node, part, shingles in zip(left["node"], left["component_id"], left["shingles"]):
+                at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+                has = np.zeros(len(values), np.int32)
+                has[at[values[at] == shingles]] = 1
+                common = np.add.reduceat(has[ids], begins)
+                close = (100 * common >= percent * (sizes + len(shingles) - common)) & (parts != part)
+                found += [(node, other) for other in nodes[close]]
+        return pd.DataFrame(found, columns=["src", "dst"]).astype("int64")
+
+    return linked
+
+
+def _links_between_parts(clusters: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect what ``links`` leave apart within a cluster."""
     parts = smallest_reachable(links)
     members = clusters.join(parts, "node", "left").select("cluster", "node", F.coalesce("component_id", "node").alias("component_id"))
@@ -164,11 +189,11 @@ def _links_between_parts(clusters: DataFrame, links: DataFrame, sets: DataFrame)
         F.explode(F.sequence(first, F.col("outer_blocks") - 1)).alias("i"), F.pmod(place, "blocks").alias("j"),
     )
     keys = ["cluster", "i", "j"]
-    return outer.groupBy(*keys).cogroup(all_members.groupBy(*keys)).applyInPandas(_linked_in_block, "src long, dst long")
+    return outer.groupBy(*keys).cogroup(all_members.groupBy(*keys)).applyInPandas(_linked_in_block(percent), "src long, dst long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Connected groups of documents whose shingle sets have a similarity of 0.85 or more.
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Connected groups of documents whose shingle sets are at least ``percent`` % the same.
 
     Takes ``doc_id`` and ``text`` and ignores other columns. Returns a row per document:
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` of the group) and ``kept``
@@ -187,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         worded.withColumnRenamed("doc_id", "node").join(classes, ["node", *same_set], "left_semi").select("node", "n_shingles", "registers")
     )
 
-    bands = chosen.select("node", "registers").mapInArrow(_bands, "node long, band long")
+    bands = chosen.select("node", "registers").mapInArrow(_bands(percent), "node long, band long")
     shared = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     members = stored(bands.join(shared.select("band"), "band", "left_semi"))
     candidates = members.select("node").distinct()
@@ -209,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sets.select("node", F.size("shingles").alias("n"))
         .join(lonely, "node", "left")
         .select("node", (F.coalesce("own", F.lit(0)) / F.col("n")).alias("own_share"))
-        .where(F.col("own_share") <= 1 - SIMILARITY_PERCENT / 100 + 1e-9)
+        .where(F.col("own_share") <= 1 - percent / 100 + 1e-9)
     )
 
     banded = members.join(linkable, "node")
@@ -220,18 +245,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     registers = chosen.select("node", "registers").dropDuplicates(["node"])
     likely = (
         pairs.join(registers.toDF("src", "a"), "src").join(registers.toDF("dst", "b"), "dst").select("src", "dst", "a", "b")
-        .mapInArrow(_likely, "src long, dst long, a binary, b binary")
+        .mapInArrow(_likely(percent), "src long, dst long, a binary, b binary")
     )
     common = F.size(F.array_intersect("x", "y"))
     links = stored(
         likely.select("src", "dst")
         .join(sets.toDF("src", "x"), "src")
         .join(sets.toDF("dst", "y"), "dst")
-        .where(100 * common >= SIMILARITY_PERCENT * (F.size("x") + F.size("y") - common))
+        .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
         .select("src", "dst")
     )
     clusters = smallest_reachable(pairs).withColumnRenamed("component_id", "cluster")
-    more = _links_between_parts(clusters, links, sets)
+    more = _links_between_parts(clusters, links, sets, percent)
 
     own = worded.join(classes, same_set).select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
     groups = smallest_reachable(links.unionByName(more).unionByName(own.where("src != dst")))
@@ -243,12 +268,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = CORPUS_SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``; all columns as they came.
 
     Of rows that share a ``doc_id`` one stays. Rows without a ``doc_id`` all stay.
     """
-    groups = stored(near_duplicate_groups(docs).where("doc_id is not null").select("doc_id", "kept"))
+    groups = stored(near_duplicate_groups(docs, percent).where("doc_id is not null").select("doc_id", "kept"))
     left_out = groups.where("not kept").select("doc_id").distinct()
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from orderlake.llm.near_duplicates import near_duplicate_groups
+import pytest
+from orderlake.llm.near_duplicates import REGISTERS, near_duplicate_groups, registers_per_band, without_near_duplicates
 
 
 def _set(text):
@@ -13,7 +14,7 @@ def _set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _expected(rows):
+def _expected(rows, percent):
     sets = [_set(text) for _, text in rows]
     group = {i: i for i in range(len(rows))}
 
@@ -25,7 +26,7 @@ def _expected(rows):
     for i in range(len(rows)):
         for j in range(i):
             same = len(sets[i] & sets[j])
-            if sets[i] and 100 * same >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * same >= percent * len(sets[i] | sets[j]):
                 group[root(i)] = root(j)
     least = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -33,7 +34,8 @@ def _expected(rows):
     return {doc_id: (len(sets[i]), least[root(i)]) for i, (doc_id, _) in enumerate(rows)}
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_match_all_pairs(spark, percent):
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("abcdeéß") for _ in range(5))
     texts = [None, "", "  \n", "one", "ONE", "one two", "a b c d e", "A b c\td e"]
@@ -51,8 +53,8 @@ def test_groups_match_all_pairs(spark):
     ids = draw.sample(range(10_000), len(texts))
     rows = list(zip(ids, texts))
     docs = spark.createDataFrame([(i, t, i) for i, t in rows], "doc_id long, text string, component_id long")
-    found = near_duplicate_groups(docs.repartition(5)).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _expected(rows)
+    found = near_duplicate_groups(docs.repartition(5), percent).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _expected(rows, percent)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
@@ -61,3 +63,18 @@ def test_repeated_and_missing_ids(spark):
     found = sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in near_duplicate_groups(docs).collect())
     assert found == [(0, None, True), (1, 1, True), (1, 1, True), (4, 1, False)]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_documents_that_are_four_fifths_the_same_stay_once(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Two words that differ are in ten of 110 distinct shingles on each side: 90 of 110 are common.
+    edited = [*words[:30], "x", *words[31:60], "y", *words[61:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "something else")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in without_near_duplicates(docs).collect()) == [1, 3]
+    assert all(r["kept"] for r in near_duplicate_groups(docs).collect())
+
+
+def test_bands_miss_fewer_than_one_pair_in_a_million():
+    for percent in (50, 80, 85, 95):
+        size = registers_per_band(percent)
+        assert (1 - (percent / 100) ** size) ** (REGISTERS // size) < 1e-6
