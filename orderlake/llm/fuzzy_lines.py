@@ -1,7 +1,8 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-A line counts by its words, in lower case and without punctuation. Every distinct line gets a
-64-bit SimHash of its words, in which the second "is" of a line is another word than the first: a
+A line counts by its words, in lower case and without punctuation; in scripts that put no spaces
+between words, each character counts as one. Equal lines are found by a hash of all their words,
+however short they are. Every distinct line that can be similar to another one also gets a 64-bit SimHash of its words, in which the second "is" of a line is another word than the first: a
 phrase said sixty times would otherwise outweigh all else and make unlike lines alike. Two hashes
 that differ in at most three bits always agree in two of five blocks, and many that differ in up
 to eight do, so lines are matched on each pair of blocks. Each shared pair has a hub, its most
@@ -16,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ from orderlake.llm.words import ALPHANUMERIC, Words, hashed_words, mixed
 from orderlake.operators.graph import smallest_reachable
 from orderlake.session import stored
 
-LEAST_WORDS = 5
+# One edit in ten words is the most that the edit similarity allows, so shorter lines have only copies.
+LEAST_WORDS = 9
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+WIDE_PUNCTUATION = r"[\x{2010}-\x{205E}\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 MOST_BITS = 8
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 EDIT_SIMILARITY = 0.9
@@ -34,15 +39,23 @@ WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
 BROADCAST_LINES = 1_000_000
 
 
-def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Documents, line numbers and word limits of all lines long enough to compare."""
+def _line_words(texts: pa.Array) -> Iterator[Words]:
+    """The words of texts, and the single characters of scripts without spaces."""
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts, WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
+    return hashed_words(texts, ALPHANUMERIC, lower=True)
+
+
+def _lines(words: Words, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, line numbers and word limits of all lines of at least so many words."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == 10)
     line = np.searchsorted(breaks, words.starts)
     begins = np.flatnonzero(np.diff(line, prepend=-1))
     ends = np.append(begins[1:], len(line))
     docs = np.searchsorted(words.bounds, begins, side="right") - 1
     first_line = np.searchsorted(breaks, words.text_starts[docs])
-    long_enough = ends - begins >= LEAST_WORDS
+    long_enough = ends - begins >= least
     return tuple(x[long_enough] for x in (docs, line[begins] - first_line, begins, ends))
 
 
@@ -80,20 +93,24 @@ def _simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> n
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in hashed_words(batch.column(1), ALPHANUMERIC, lower=True):
+        for words in _line_words(batch.column(1)):
             docs, numbers, begins, ends = _lines(words)
             if len(docs):
-                identity, starts, own = _identities(words, begins, ends)
-                weights = WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
-                simhash = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
-                arrays = [batch.column(0)[words.rows].take(pa.array(docs)), *(pa.array(x) for x in (numbers, identity.view(np.int64), simhash.view(np.int64)))]
+                identity, _, _ = _identities(words, begins, ends)
+                simhash, long = np.zeros(len(docs), np.uint64), ends - begins >= LEAST_WORDS
+                if long.any():
+                    _, starts, own = _identities(words, begins[long], ends[long])
+                    weights = WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
+                    simhash[long] = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
+                hashes = [pa.array(identity.view(np.int64)), pa.array(simhash.view(np.int64), mask=~long)]
+                arrays = [batch.column(0)[words.rows].take(pa.array(docs)), pa.array(numbers), *hashes]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "number", "line", "simhash"])
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in hashed_words(batch.column(0), ALPHANUMERIC, lower=True):
-            _, _, begins, ends = _lines(words)
+        for words in _line_words(batch.column(0)):
+            _, _, begins, ends = _lines(words, LEAST_WORDS)
             if len(begins):
                 identity, at = np.unique(_identities(words, begins, ends)[0], return_index=True)
                 values = [words.hashes[b:e].astype(np.uint32).tobytes() for b, e in zip(begins[at], ends[at])]
@@ -145,8 +162,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document the numbers of its lines (from 0) that an earlier line already says.
 
     Takes ``doc_id`` and ``text``. Of each connected group of equal or similar lines the one in the
-    smallest ``doc_id`` that comes first there stays; rows without a ``doc_id`` come last. Lines of
-    under five words are never compared. Returns ``doc_id`` and ``lines``, only for documents that
+    smallest ``doc_id`` that comes first there stays; rows without a ``doc_id`` come last. Lines
+    without a letter or digit say nothing and stay. Returns ``doc_id`` and ``lines``, only for documents that
     have such lines. Rows that share a ``doc_id`` are one document.
     """
     found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_occurrences, "doc_id long, number long, line long, simhash long"))
@@ -155,7 +172,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     for k, (a, b) in enumerate(combinations(BLOCKS, 2)):
         parts = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in (a, b)]
         keys.append(F.shiftleft(parts[0], 17).bitwiseOR(F.shiftleft(parts[1], 4)).bitwiseOR(F.lit(k)))
-    keyed = distinct.select("line", "simhash", "times", F.explode(F.array(*keys)).alias("key"))
+    keyed = distinct.where("simhash is not null").select("line", "simhash", "times", F.explode(F.array(*keys)).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
     members = stored(keyed.join(shared, "key"))
     hubs = members.groupBy("key").agg(F.max(F.struct("times", "line", "simhash")).alias("hub")).select("key", F.col("hub.line").alias("hub"), F.col("hub.simhash").alias("hub_hash"))

@@ -35,7 +35,7 @@ def test_later_copies_of_lines_are_found(spark):
     }
     docs = spark.createDataFrame([*texts.items(), (None, notice)], "doc_id long, text string")
     found = {r["doc_id"]: r["lines"] for r in repeated_lines(docs.repartition(3)).collect()}
-    assert found == {2: [1], 3: [1], 5: [1, 4], None: [0]}
+    assert found == {2: [1], 3: [1], 5: [1, 3, 4], None: [0]}
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -68,3 +68,20 @@ def test_copies_of_one_line_with_different_edits_are_one_group(spark):
     rows = [(i, " ".join([*line[:i], *([word()] if i else line[:1]), *line[i + 1 :]])) for i in range(0, 60)]
     found = {r["doc_id"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert 0 not in found and len(found) >= 50
+
+
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    # The notices are made up for the test.
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载或用于商业用途"
+    thai = "สงวนลิขสิทธิ์ห้ามคัดลอกเนื้อหาโดยไม่ได้รับอนุญาต"
+    rows = [
+        (1, f"Read more\n{chinese}\n{thai}\n---"),
+        (2, f"read more!\n{chinese.replace('商业', '商务')}。\n{thai[:20]}{thai[21:]}\n---"),
+        (3, "Read less\n今天的天气很好我们决定一起去公园散步然后回家吃晚饭"),
+    ]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines"][0] for r in found} == {2: 0}
+    assert set(found[0]["lines"]) <= {0, 1, 2}
+    copies = [(i, f"Home\n{chinese}\n{thai}") for i in (1, 2)]
+    found = repeated_lines(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["lines"]) for r in found] == [(2, [0, 1, 2])]
