@@ -5,7 +5,8 @@ between words, each character counts as one. Equal lines are found by a hash of
 however short they are. Every distinct line that can be similar to another one also gets a 64-bit SimHash of its words, in which the second "is" of a line is another word than the first: a
 phrase said sixty times would otherwise outweigh all else and make unlike lines alike. Two hashes
 that differ in at most three bits always agree in two of five blocks, and many that differ in up
-to eight do, so lines are matched on each pair of blocks. Each shared pair has a hub, its most
+to eight do, so lines are matched on each pair of blocks. Lines are also matched on runs of words: one edit leaves the
+first or the last half of a line as it was, and k replaced words leave one of k + 1 equal parts. Each shared key has a hub, its most
 frequent line, with which its other lines are compared; where lines stay apart, those outside the
 largest group are compared with the rest. A link needs an edit similarity of 0.9 over the words.
 """
@@ -30,6 +31,9 @@ LEAST_WORDS = 9
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 WIDE_PUNCTUATION = r"[\x{2010}-\x{205E}\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 MOST_BITS = 8
+# Lines that share a run of words may differ in more bits: an edit of one word in ten turns about nine.
+MOST_BITS_WITH_RUN = 24
+RUN = 15
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 EDIT_SIMILARITY = 0.9
 # The weight of a word by its bytes. Short words are the frequent ones of most languages; at full
@@ -107,6 +111,43 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "number", "line", "simhash"])
 
 
+def _run_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs of words, of which similar lines share one, and the line of each key.
+
+    Two lines that differ by one edit share their first or last half, counted for the shorter one.
+    Two lines of equal length with as many replaced words as may be share one of their equal parts.
+    """
+    sizes = np.diff(starts, append=len(hashes))
+    ends = starts + sizes
+    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    from_end = np.repeat(sizes, sizes) - 1 - place
+    front, back = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * (mixed(x.astype(np.uint64)) | np.uint64(1)))]) for x in (place, from_end))
+    lines, sums, salts = [], [], []
+    for half in (sizes // 2, (sizes - 1) // 2):
+        lines += [np.arange(len(starts))] * 2
+        sums += [front[starts + half] - front[starts], back[ends] - back[ends - half]]
+        salts += [2 * half, 2 * half + 1]
+    parts = np.where(sizes >= 20, sizes // 10 + 1, 0)
+    line = np.repeat(np.arange(len(starts)), parts)
+    part = np.arange(len(line)) - np.repeat(np.cumsum(parts) - parts, parts)
+    cuts = [starts[line] + (part + k) * sizes[line] // parts[line] for k in (0, 1)]
+    lines.append(line)
+    sums.append(front[cuts[1]] - front[cuts[0]])
+    salts.append((sizes[line] << 32) + part + (1 << 31))
+    keys = mixed(np.concatenate(sums) ^ mixed(np.concatenate(salts).astype(np.uint64)))
+    return np.concatenate(lines), keys | np.uint64(RUN)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in _line_words(batch.column(0)):
+            _, _, begins, ends = _lines(words, LEAST_WORDS)
+            if len(begins):
+                identity, starts, own = _identities(words, begins, ends)
+                lines, keys = _run_keys(words.hashes[own], starts)
+                yield pa.RecordBatch.from_arrays([pa.array(identity[lines].view(np.int64)), pa.array(keys.view(np.int64))], ["line", "key"])
+
+
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in _line_words(batch.column(0)):
@@ -174,13 +215,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         keys.append(F.shiftleft(parts[0], 17).bitwiseOR(F.shiftleft(parts[1], 4)).bitwiseOR(F.lit(k)))
     keyed = distinct.where("simhash is not null").select("line", "simhash", "times", F.explode(F.array(*keys)).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    members = stored(keyed.join(shared, "key"))
+    runs = stored(docs.select("text").mapInArrow(_runs, "line long, key long").distinct())
+    shared_runs = runs.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
+    with_runs = runs.join(shared_runs, "key").join(distinct, "line")
+    members = stored(keyed.join(shared, "key").unionByName(with_runs))
     hubs = members.groupBy("key").agg(F.max(F.struct("times", "line", "simhash")).alias("hub")).select("key", F.col("hub.line").alias("hub"), F.col("hub.simhash").alias("hub_hash"))
     spelled = _word_sequences(docs.select("text"), stored(members.select("line").distinct()))
-    differing = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+    most_bits = lambda key: F.when(key.bitwiseAND(F.lit(RUN)) == RUN, MOST_BITS_WITH_RUN).otherwise(MOST_BITS)
+    near = lambda a, b, key: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= most_bits(key)
     stars = (
         members.join(hubs, "key")
-        .where((F.col("line") != F.col("hub")) & (differing("simhash", "hub_hash") <= MOST_BITS))
+        .where((F.col("line") != F.col("hub")) & near("simhash", "hub_hash", F.col("key")))
         .select(F.col("line").alias("src"), F.col("hub").alias("dst"))
     )
     links = _links(stars, spelled)
@@ -192,9 +237,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
         .select("key", F.col("top.part").alias("largest"))
     )
-    outer = grouped.join(largest, "key").where("part != largest").select("key", *(F.col(c).alias(f"outer_{c}") for c in ("line", "simhash", "part")))
-    apart = (F.col("part") != F.col("outer_part")) & (differing("simhash", "outer_simhash") <= MOST_BITS)
-    more = _links(outer.join(grouped, (outer["key"] == grouped["key"]) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), spelled)
+    outer = grouped.join(largest, "key").where("part != largest").select(*(F.col(c).alias(f"outer_{c}") for c in ("key", "line", "simhash", "part")))
+    apart = (F.col("part") != F.col("outer_part")) & near("simhash", "outer_simhash", F.col("key"))
+    more = _links(outer.join(grouped, (F.col("outer_key") == F.col("key")) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), spelled)
 
     groups = smallest_reachable(links.unionByName(more)).withColumnRenamed("node", "line")
     placed = found.join(groups, "line", "left").select(

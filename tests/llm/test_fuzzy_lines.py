@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from orderlake.llm.fuzzy_lines import _occurrences, edit_distance, repeated_lines
+import pyarrow as pa
+from orderlake.llm.fuzzy_lines import MOST_BITS_WITH_RUN, _occurrences, _runs, edit_distance, repeated_lines
 
 
 def test_edit_distance_matches_the_plain_recurrence():
@@ -85,3 +86,27 @@ def test_short_lines_and_lines_without_spaces_are_compared(spark):
     copies = [(i, f"Home\n{chinese}\n{thai}") for i in (1, 2)]
     found = repeated_lines(spark.createDataFrame(copies, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["lines"]) for r in found] == [(2, [0, 1, 2])]
+
+
+def test_nearly_all_lines_with_one_edit_become_candidates():
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 10)))
+    pairs = []
+    for i in range(6000):
+        line = [word() for _ in range(draw.randrange(10, 40))]
+        at = draw.randrange(len(line))
+        pairs.append((" ".join(line), " ".join([*line[:at], *([], [word()], [word(), line[at]])[i % 3], *line[at + 1 :]])))
+    found = 0
+    sides = []
+    for texts in zip(*pairs):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+        lines = [r for b in _occurrences(iter([batch])) for r in b.to_pylist()]
+        keys = {}
+        for b in _runs(iter([batch.select([1])])):
+            for r in b.to_pylist():
+                keys.setdefault(r["line"], set()).add(r["key"])
+        sides.append([(r["simhash"], keys[r["line"]]) for r in lines])
+    for (a, a_keys), (b, b_keys) in zip(*sides):
+        assert a_keys & b_keys
+        found += ((a ^ b) & (1 << 64) - 1).bit_count() <= MOST_BITS_WITH_RUN
+    assert found >= 0.99 * len(pairs)
