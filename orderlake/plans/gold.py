@@ -32,11 +32,10 @@ from orderlake.plans.extract import (
 )
 from orderlake.session import checkpoint_root
 from orderlake.sinks.lake import (
+    attach_table,
     create_table_if_absent,
     ensure_database,
-    register_table,
     replace_partitions,
-    table_exists,
     table_location,
 )
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, read_source
@@ -68,10 +67,8 @@ def _as_date(value) -> dt.date:
 
 def committed_days(spark: SparkSession, run_name: str) -> set[dt.date]:
     """Days committed by the backfill ``run_name`` since it last ran to its end."""
-    if not spark.catalog.tableExists(PROGRESS_TABLE):
-        if not table_exists(spark, PROGRESS_TABLE):
-            return set()
-        register_table(spark, PROGRESS_TABLE)
+    if not attach_table(spark, PROGRESS_TABLE):
+        return set()
     spark.catalog.refreshTable(PROGRESS_TABLE)
     rows = spark.read.table(PROGRESS_TABLE).where(F.col("run_name") == run_name).select("day", "committed_at").collect()
     finished = max((at for day, at in rows if day is None), default=dt.datetime.min)

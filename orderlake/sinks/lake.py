@@ -1,18 +1,23 @@
 """Lake table writers: replace, replace partitions, drop-and-rebuild, create-if-absent, publish.
 
-Tables are external catalog tables whose files live under ``<database location>/<table>``. A
-whole replacement writes a new version folder there and then points the table at it, so readers
-see the old rows or the new ones, runs at the same time do not disturb each other, and a result
-stays readable after later runs. Old versions stay until an administrator removes them. A fresh
-session (or a new metastore) finds the latest complete version by its name. The format is a
-parameter; Parquet is the default.
+A replaced table is a view over its current version. Every replacement writes a folder
+``<database location>/<table>/version-...``, registers it as a table of its own, and then turns
+the view to it in one catalog call. So readers never miss the table and never see half of a
+replacement, even if its columns change; runs at the same time do not disturb each other, and
+earlier versions stay readable, by name (:func:`current_version`) and through results read
+before. A run that stops midway leaves the version before it current.
+
+Replacing single partitions writes them to a ``change-...`` folder beside the versions and points
+those partitions of the current version there, one catalog call for each. The other partitions
+keep their files, and a reader sees each partition either old or new.
+
+Old versions and the files of replaced partitions stay until an administrator removes them. A
+fresh session with an empty catalog finds the latest complete version, and the changes after it,
+by their names (:func:`attach_table`). The format is a parameter; Parquet is the default.
 
 Before a partitioned write the rows are rebalanced on the partition column: adaptive execution
 then gives each day one task (and splits a day that is too large), so the table gets few,
 evenly sized files instead of one file per day per task.
-
-Replacing single partitions rewrites files of the current version: a reader during that write may
-see a partial partition. Jobs therefore run every check before they write.
 """
 
 from __future__ import annotations
@@ -20,9 +25,11 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "parquet"
@@ -49,6 +56,8 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 VERSION_PREFIX = "version-"
+CHANGE_PREFIX = "change-"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _table_folder(spark: SparkSession, name: str) -> str:
@@ -56,42 +65,89 @@ def _table_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_database(spark, db)}/{table}"
 
 
-def _new_version(spark: SparkSession, name: str) -> str:
-    """A folder for a new version of the table; later versions have greater names."""
-    return f"{_table_folder(spark, name)}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_folder(spark: SparkSession, name: str, prefix: str) -> str:
+    """A folder for a new version or change of the table; later ones have greater times."""
+    return f"{_table_folder(spark, name)}/{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a file name pattern, in the store that Spark writes to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def _finished_writes(spark: SparkSession, name: str) -> list[str]:
+    """Folder of the latest complete version and those of the complete changes after it, in order."""
+    folder = _table_folder(spark, name)
+    done = [p.rsplit("/", 1)[0] for p in _matching(spark, f"{folder}/{{{VERSION_PREFIX},{CHANGE_PREFIX}}}*/_SUCCESS")]
+    done.sort(key=lambda path: path.rsplit("/", 1)[1].split("-", 1)[1])
+    versions = [i for i, path in enumerate(done) if f"/{VERSION_PREFIX}" in path]
+    return done[versions[-1]:] if versions else []
+
+
+def _described(spark: SparkSession, name: str, row: str) -> str | None:
+    found = spark.sql(f"DESCRIBE FORMATTED {name}").where(F.col("col_name") == row).select("data_type").first()
+    return found[0] if found else None
+
+
+def current_version(spark: SparkSession, name: str) -> str:
+    """Catalog name of the table that holds the current rows of the existing table ``name``.
+
+    It goes on naming those rows after ``name`` has been replaced.
+    """
+    if spark.catalog.getTable(name).tableType != "VIEW":
+        return name
+    return _described(spark, name, "View Text").rsplit(" ", 1)[1]
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Storage path of the rows of lake table ``name``; creates its database if needed.
+    """Storage path of lake table ``name``; creates its database if needed.
 
-    That is where the catalog says, or else the latest complete version, or for a table without
-    versions its own folder.
+    For a replaced table that is the folder of its latest version. Partitions replaced since lie in
+    folders of their own, so read such a table by name.
     """
-    folder = _table_folder(spark, name)
     if spark.catalog.tableExists(name):
-        described = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").select("data_type").first()
-        if described:
-            return described[0].rstrip("/")
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/{VERSION_PREFIX}*/_SUCCESS")
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    versions = sorted(f.getPath().getParent().toString() for f in found or [])
-    return versions[-1] if versions else folder
+        location = _described(spark, current_version(spark, name), "Location")
+        if location:
+            return location.rstrip("/")
+    return (_finished_writes(spark, name) or [_table_folder(spark, name)])[0]
 
 
-def _read_path(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+def _schema_in(spark: SparkSession, paths: list[str], fmt: str) -> StructType | None:
+    """Schema of the first of ``paths`` that holds files."""
+    for path in paths:
+        try:
+            return spark.read.format(fmt).load(path).schema
+        except AnalysisException:
+            continue
+    return None
 
 
-def stored_schema(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT) -> StructType | None:
-    """Schema of the table as stored, from the catalog or from its files; None if absent."""
+def attach_table(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT) -> bool:
+    """Make sure that the catalog knows ``name`` if rows of it are stored; False if none are."""
     if spark.catalog.tableExists(name):
-        return spark.read.table(name).schema
-    df = _read_path(spark, table_location(spark, name), fmt)
-    return None if df is None else df.schema
+        return True
+    writes = _finished_writes(spark, name)
+    paths = writes or [_table_folder(spark, name)]
+    schema = _schema_in(spark, paths, fmt)
+    if schema is None:
+        return False
+    folders = [f.rsplit("/", 1)[1] for path in paths for f in _matching(spark, f"{path}/*=*")]
+    if not writes:
+        register_table(spark, name, fmt, partitioned=bool(folders))
+        return True
+    partition_by = folders[0].split("=", 1)[0] if folders else None
+    version = _register_version(spark, name, writes[0], schema, partition_by, fmt)
+    for change in writes[1:]:
+        _point_partitions_at(spark, version, partition_by, change)
+    _show_version(spark, name, version)
+    return True
+
+
+def stored_schema(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT) -> StructType | None:
+    """Schema of the table as stored; None if absent."""
+    return spark.read.table(name).schema if attach_table(spark, name, fmt) else None
 
 
 def _shape(schema: StructType, partition_by: str | None) -> list[tuple[str, str]]:
@@ -124,7 +180,7 @@ def register_table(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT, pa
 def declare_table(df: DataFrame, name: str, partition_by: Iterable[str], fmt: str = DEFAULT_FORMAT) -> None:
     """Make sure that a table with the columns of ``df`` exists, so that it can be read before it has rows.
 
-    Rows already stored at the table's location become part of it.
+    It is for tables that grow by files written to their location; rows stored there become part of it.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
@@ -154,34 +210,45 @@ def replace_table(
     """Replace the whole table with ``df`` (days missing from ``df`` disappear) and read it back.
 
     With ``enforce_schema`` the write is refused when the stored table has other columns or
-    types. The partition column, if any, is stored last.
+    types. The partition column, if any, is stored last. Of runs at the same time the last wins.
     """
     spark = df.sparkSession
     if enforce_schema:
         check_schema(df, name, partition_by, fmt)
     rows = _prepared(df, partition_by)
-    path = _new_version(spark, name)
+    path = _new_folder(spark, name, VERSION_PREFIX)
     writer = rows.write.format(fmt)
     (writer if partition_by is None else writer.partitionBy(partition_by)).save(path)
-    _point_table_at(spark, name, path, rows.schema, partition_by, fmt)
+    _show_version(spark, name, _register_version(spark, name, path, rows.schema, partition_by, fmt))
     return spark.read.schema(rows.schema).format(fmt).load(path)
 
 
-def _point_table_at(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None, fmt: str) -> None:
-    """Make the catalog table ``name`` read the files in ``path``. Of runs at the same time the last one wins."""
+def _register_version(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None, fmt: str) -> str:
+    """Create the catalog table for the version of ``name`` stored in ``path`` and return its name."""
+    version = f"{name}_{path.rsplit('/', 1)[1].replace('-', '_')}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitions = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    created = False
-    while not created:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {version} ({columns}) USING {fmt}{partitions} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+    return version
+
+
+def _show_version(spark: SparkSession, name: str, version: str) -> None:
+    """Turn the view ``name`` to ``version``, in one catalog call if the view exists."""
+    shown = False
+    while not shown:
+        exists = spark.catalog.tableExists(name)
+        if exists and spark.catalog.getTable(name).tableType != "VIEW":
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            exists = False
         try:
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{partitions} LOCATION '{path}'")
-            created = True
+            spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * FROM {version}")
+            shown = True
         except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            # Another run created or dropped it in between.
+            if error.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND", "VIEW_ALREADY_EXISTS"):
                 raise
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def materialize_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -189,48 +256,55 @@ def materialize_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> Da
     return replace_table(df, name, fmt=fmt, enforce_schema=False)
 
 
-def table_exists(spark: SparkSession, name: str, fmt: str = DEFAULT_FORMAT) -> bool:
-    """True when the catalog knows the table or files of it are stored at its location."""
-    return spark.catalog.tableExists(name) or _read_path(spark, table_location(spark, name), fmt) is not None
-
-
 def create_table_if_absent(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Store ``df`` as ``name`` only when no such table exists; return the stored rows."""
     spark = df.sparkSession
-    if table_exists(spark, name, fmt):
-        if not spark.catalog.tableExists(name):
-            register_table(spark, name, fmt)
+    if attach_table(spark, name, fmt):
         return spark.read.table(name)
     df.write.format(fmt).mode("errorifexists").option("path", table_location(spark, name)).saveAsTable(name)
     return spark.read.table(name)
 
 
+def _partition_value(folder: str) -> str | None:
+    value = unquote(folder.rsplit("/", 1)[1].split("=", 1)[1])
+    return None if value == NULL_PARTITION else value
+
+
+def _point_partitions_at(spark: SparkSession, table: str, partition_by: str, folder: str) -> None:
+    """Make ``table`` read its partitions that lie in ``folder`` from there."""
+
+    def clause(value: str | None) -> str:
+        return f"PARTITION (`{partition_by}` = " + ("NULL)" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "')")
+
+    known = {_partition_value(f"/{r[0]}") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for path in _matching(spark, f"{folder}/{partition_by}=*"):
+        value = _partition_value(path)
+        if value in known:
+            spark.sql(f"ALTER TABLE {table} {clause(value)} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clause(value)} LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def replace_partitions(
     df: DataFrame, name: str, partition_by: str, fmt: str = DEFAULT_FORMAT, values: Iterable = ()
 ) -> DataFrame:
-    """Replace the partitions present in ``df`` and those in ``values``; others keep their rows.
+    """Replace the partitions present in ``df`` and those in ``values``; others keep their files.
 
-    A partition that is in ``values`` but has no rows in ``df`` ends up empty.
-
-    Uses dynamic partition overwrite on the table's path, then re-attaches the table so the
-    catalog sees new partitions. Returns the whole stored table.
+    A partition that is in ``values`` but has no rows in ``df`` ends up empty. ``df`` may read the
+    table itself. Two runs at the same time must not replace the same partitions. Returns the
+    whole stored table, whose partitions are looked up when it is read.
     """
     spark = df.sparkSession
     check_schema(df, name, partition_by, fmt)
-    (
-        _prepared(df, partition_by)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .save(table_location(spark, name))
-    )
-    if values:
-        filled = {r[0] for r in df.select(partition_by).distinct().collect()}
-        empty = df.drop(partition_by).limit(0)
-        for value in sorted(set(values) - filled):
-            empty.write.format(fmt).mode("overwrite").save(f"{table_location(spark, name)}/{partition_by}={value}")
-    register_table(spark, name, fmt, partitioned=True)
+    if not attach_table(spark, name, fmt):
+        return replace_table(df, name, partition_by, fmt)
+    path = _new_folder(spark, name, CHANGE_PREFIX)
+    _prepared(df, partition_by).write.format(fmt).partitionBy(partition_by).save(path)
+    filled = {_partition_value(p) for p in _matching(spark, f"{path}/{partition_by}=*")}
+    for value in sorted({str(v) for v in values} - filled):
+        df.drop(partition_by).limit(0).write.format(fmt).save(f"{path}/{partition_by}={value}")
+    _point_partitions_at(spark, current_version(spark, name), partition_by, path)
     return spark.read.table(name)
 
 

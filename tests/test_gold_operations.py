@@ -12,6 +12,7 @@ from orderlake.models import forecast, risk
 from orderlake.operators.conversations import conversation_summary
 from orderlake.operators import gold_reports
 from orderlake.plans import conversations, gold
+from orderlake.sinks.lake import current_version
 from orderlake.sources.files import read_source
 
 
@@ -24,7 +25,7 @@ def test_backfill_resumes_without_redoing_days(spark, sf_small):
     orders = read_source(spark, sf_small, "delivery_orders")
     messages = read_source(spark, sf_small, "chat_messages")
     conversations.build_gold(orders, messages, table="gold.t_backfill")
-    spark.sql("INSERT INTO gold.t_backfill SELECT * FROM gold.t_backfill WHERE p_creation_date = DATE'2023-01-02'")
+    spark.sql(f"INSERT INTO {current_version(spark, 'gold.t_backfill')} SELECT * FROM gold.t_backfill WHERE p_creation_date = DATE'2023-01-02'")
     gold._record_day(spark, "resume-test", dt.date(2023, 1, 2))
     rows = gold.gold_backfill(spark, orders, messages, "2023-01-01", "2023-01-03", run_name="resume-test", table="gold.t_backfill")
     day2 = rows.where(F.col("p_creation_date") == dt.date(2023, 1, 2)).count()

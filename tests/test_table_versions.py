@@ -26,10 +26,37 @@ def test_results_stay_readable_and_runs_may_overlap(spark):
     assert [r.count() for r in results] == [10, 11, 12, 13]
     assert spark.read.table("versions.t").count() in range(10, 14)
     path = lake.table_location(spark, "versions.t")
-    spark.sql("DROP TABLE versions.t")
+    spark.sql("DROP VIEW versions.t")
     assert lake.VERSION_PREFIX in path and lake.VERSION_PREFIX in lake.table_location(spark, "versions.t")
 
 
+def test_readers_never_miss_a_table_that_is_replaced(spark):
+    frames = [spark.range(n).selectExpr("id", "id % 2 AS part") for n in (4, 6)] + [spark.range(8).selectExpr("'x' AS other")]
+    lake.materialize_table(frames[0], "versions.busy")
+    with ThreadPoolExecutor(1) as pool:
+        writes = pool.submit(lambda: [lake.materialize_table(frames[i % 3], "versions.busy") for i in range(20)])
+        seen = set()
+        while not writes.done():
+            seen.add(spark.read.table("versions.busy").count())
+        writes.result()
+    assert seen <= {4, 6, 8}
+
+
+def test_changed_partitions_leave_other_files_and_are_found_without_a_catalog(spark):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "a int, part string")
+    lake.replace_table(rows((1, "x"), (2, "it's 1:2"), (3, None), (4, "old")), "versions.parts", partition_by="part")
+    before = {f for f in spark.read.table("versions.parts").inputFiles() if "part=x" in f}
+    earlier = lake.current_version(spark, "versions.parts")
+    lake.replace_partitions(rows((20, "it's 1:2"), (30, None), (50, "new")), "versions.parts", "part", values=["old"])
+    want = [(1, "x"), (20, "it's 1:2"), (30, None), (50, "new")]
+    assert sorted(map(tuple, spark.read.table("versions.parts").collect())) == want
+    assert before <= set(spark.read.table("versions.parts").inputFiles())
+    spark.sql("DROP VIEW versions.parts")
+    spark.sql(f"DROP TABLE {earlier}")
+    assert lake.attach_table(spark, "versions.parts")
+    assert sorted(map(tuple, spark.read.table("versions.parts").collect())) == want
+
+
 def test_days_that_became_empty_end_up_empty(spark):
     day = lambda d: dt.datetime(2023, 1, d, 9)
     rows = spark.createDataFrame([(1, "AAA", day(1)), (2, "AAA", day(2)), (3, "AAA", day(9))], ORDERS)
