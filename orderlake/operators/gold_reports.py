@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.roles import COURIER, CUSTOMER, UNIDENTIFIED, sender_role
 from orderlake.functions.timeparts import whole_seconds_between
+from orderlake.operators.percentiles import exact_percentiles
 from orderlake.operators.skew import join_split_hot
 
 DELAY = "first_response_time_delay_seconds"
@@ -32,21 +33,9 @@ def daily_city_conversation_kpis(gold: DataFrame) -> DataFrame:
 
 
 def response_delay_percentiles_by_city(gold: DataFrame) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile, and the maximum, of the first delay per city.
-
-    ``percentile_disc`` keeps a value-to-count map per city, so its memory follows the number
-    of distinct delays, not of rows, and merges across tasks.
-    """
-    return (
-        gold.where(F.col(DELAY).isNotNull())
-        .groupBy("city_code")
-        .agg(
-            F.count(F.lit(1)).alias("conversations"),
-            F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {DELAY})").cast("long").alias("p50_delay_seconds"),
-            F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY {DELAY})").cast("long").alias("p90_delay_seconds"),
-            F.max(DELAY).alias("max_delay_seconds"),
-        )
-    )
+    """Exact nearest-rank median and 90th percentile, and the maximum, of the first delay per city."""
+    percents = {"p50_delay_seconds": 50, "p90_delay_seconds": 90, "max_delay_seconds": 100}
+    return exact_percentiles(gold, ["city_code"], DELAY, percents, "conversations")
 
 
 def approx_delay_quantiles_by_city(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:

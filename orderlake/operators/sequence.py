@@ -185,8 +185,9 @@ def gap_sessions(
             "_offset"
         ),
     )
+    # A range frame, so that messages at one instant share a session.
     numbered = starts.select(
-        "*", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_no")
+        "*", F.sum("_start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_local_no")
     ).join(offsets, [key, "_bucket"])
     return (
         numbered.groupBy(key, (F.col("_offset") + F.col("_local_no")).cast("int").alias("session_no"))
