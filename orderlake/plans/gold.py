@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import bounded_string
 from orderlake.operators.conversations import conversation_summary
 from orderlake.operators.gold_reports import sample_rows
+from orderlake.operators.versions import changed_rows
 from orderlake.plans.conversations import (
     CONVERSATION_SUMMARY_SQL,
     GOLD_TABLE,
@@ -27,36 +32,143 @@ from orderlake.plans.extract import (
     PARTITION_COLUMN as BRONZE_DAY,
     bronze_table_name,
     day_range_filter,
-    extract_chat_messages_job,
-    extract_delivery_orders_job,
+    with_partition_day,
 )
-from orderlake.session import checkpoint_root
+from orderlake.session import checkpoint_root, stored
 from orderlake.sinks.lake import (
     attach_table,
+    check_schema,
     create_table_if_absent,
     ensure_database,
     replace_partitions,
+    replace_table,
     table_location,
 )
-from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, read_source
+from orderlake.sources.files import BUILD_TARGETS, CHAT_MESSAGES, DELIVERY_ORDERS, MODEL_NODES, ORDER_DESCRIPTORS, read_source
 
 PROGRESS_TABLE = "gold.backfill_progress"
 
 
-def daily_conversation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract orders and messages to bronze, then rebuild gold from the two bronze tables.
+@dataclass(frozen=True)
+class ListedTable:
+    """A source table to extract, and the date or timestamp column whose day partitions it in bronze."""
+
+    schema: str
+    table: str
+    partition_column: str | None = None
+
+    @property
+    def bronze_table(self) -> str:
+        return bronze_table_name(self.table, self.schema)
+
+
+CHAT_TABLES = (ListedTable("public", DELIVERY_ORDERS, "creation_time"), ListedTable("public", CHAT_MESSAGES, "message_sent_time"))
+DAILY_TABLES = (
+    *CHAT_TABLES,
+    ListedTable("metrics", ORDER_DESCRIPTORS, "p_creation_month"),
+    ListedTable("config", BUILD_TARGETS),
+    ListedTable("config", MODEL_NODES),
+)
 
-    Gold is built only after both extracts have succeeded; any error propagates, so a failed
-    run is never reported as a success. The bronze day columns mean different days in the two
-    tables and are dropped before the summary; the join is on ``order_id`` only.
+
+def checked_sources(spark: SparkSession, source_dir: str, tables: Sequence[ListedTable]) -> list[DataFrame]:
+    """The listed tables, each with its partition day.
+
+    Raises an error if one is unknown or listed twice, lacks its partition column or has one of another
+    type, or has other columns than its bronze table; or if gold would lack one of its two tables.
+    """
+    names = [t.bronze_table for t in tables]
+    if len(set(names)) < len(names):
+        raise ValueError(f"a table is listed twice: {sorted(names)}")
+    for needed in CHAT_TABLES:
+        if needed.bronze_table not in names and not attach_table(spark, needed.bronze_table):
+            raise ValueError(f"gold needs {needed.bronze_table}, which is neither listed nor stored")
+    sources = []
+    for listed in tables:
+        try:
+            source = read_source(spark, source_dir, listed.table)
+        except AnalysisException as error:
+            raise ValueError(f"cannot read source table {listed.table!r}") from error
+        sources.append(with_partition_day(source, listed.partition_column))
+        check_schema(sources[-1], listed.bronze_table, PARTITION_COLUMN if listed.partition_column else None)
+    return sources
+
+
+def refresh_listed_tables(spark: SparkSession, source_dir: str, tables: Sequence[ListedTable] = DAILY_TABLES) -> DataFrame:
+    """Replace the bronze table of every listed source table, then rebuild gold, and report what was stored.
+
+    The whole list is checked before anything is written, and gold is built only after every extract has
+    succeeded; any error propagates. One row per table: its rows, and the number of days they fall on with
+    the first and the last, NULL for tables without a partition column.
     """
-    extract_delivery_orders_job(spark, source_dir)
-    extract_chat_messages_job(spark, source_dir)
-    orders = spark.read.table(bronze_table_name(DELIVERY_ORDERS)).drop(BRONZE_DAY)
-    messages = spark.read.table(bronze_table_name(CHAT_MESSAGES)).drop(BRONZE_DAY)
+    reports = []
+    for listed, source in zip(tables, checked_sources(spark, source_dir, tables)):
+        stored_rows = replace_table(source, listed.bronze_table, partition_by=PARTITION_COLUMN if listed.partition_column else None)
+        day = F.col(PARTITION_COLUMN) if listed.partition_column else F.lit(None).cast("date")
+        days = F.count_distinct(day) if listed.partition_column else F.lit(None).cast("long")
+        reports.append(
+            stored_rows.agg(F.count(F.lit(1)).alias("row_count"), days.alias("day_count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+            .select(F.lit(listed.bronze_table).alias("bronze_table"), "*")
+        )
+    gold_from_bronze(spark)
+    return reduce(DataFrame.unionByName, reports)
+
+
+def gold_from_bronze(spark: SparkSession) -> DataFrame:
+    """Rebuild gold from the two bronze tables.
+
+    Their day columns mean different days and are dropped; the join is on ``order_id`` only.
+    """
+    orders, messages = (spark.read.table(t.bronze_table).drop(BRONZE_DAY) for t in CHAT_TABLES)
     return build_gold(orders, messages)
 
 
+def daily_conversation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract orders and messages to bronze, then rebuild gold from the two bronze tables."""
+    refresh_listed_tables(spark, source_dir, CHAT_TABLES)
+    return spark.read.table(GOLD_TABLE)
+
+
+def refresh_touched_orders(orders: DataFrame, messages: DataFrame, watermark: dt.datetime, table: str = GOLD_TABLE) -> DataFrame:
+    """Bring the stored gold table up to date for orders touched since ``watermark``; return their rows.
+
+    ``orders`` and ``messages`` are the full tables. An order is touched if a row of it, or a message, has
+    no time or one from the watermark on; it is then summarised from its whole chat. Order rows without an
+    id are judged one by one. Only partitions with rows of touched orders are replaced, and the other rows
+    in them are kept, so gold equals a full rebuild if it was right up to the watermark.
+    """
+    spark = orders.sparkSession
+    since = F.lit(str(watermark)).cast("timestamp_ntz")
+    late = lambda time: F.col(time).isNull() | (F.col(time) >= since)
+    ids = orders.where(late("creation_time")).select("order_id").unionByName(messages.where(late("message_sent_time")).select("order_id"))
+    touched = stored(ids.dropna().distinct())
+
+    def split(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+        """Rows of touched orders, and the others."""
+        nameless = F.col("order_id").isNull()
+        return (
+            rows.join(touched, "order_id", "left_semi").unionByName(rows.where(nameless & late(time))),
+            rows.join(touched, "order_id", "left_anti").where(~(nameless & late(time))),
+        )
+
+    fresh = stored(conversation_summary(split(orders, "creation_time")[0], messages.join(touched, "order_id", "left_semi")))
+    gold = spark.read.table(table).select(*fresh.columns)
+    stale, kept = split(gold, "order_created_at")
+    days = [r[0] for r in fresh.select(PARTITION_COLUMN).unionByName(stale.select(PARTITION_COLUMN)).distinct().collect()]
+    day = F.col(PARTITION_COLUMN)
+    in_days = F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
+    replace_partitions(kept.where(in_days).unionByName(fresh), table, PARTITION_COLUMN, values=days)
+    return fresh
+
+
+def changes_since(spark: SparkSession, version: str, table: str = GOLD_TABLE) -> DataFrame:
+    """Rows that ``table`` gained or lost since ``version``, so that copies elsewhere can follow.
+
+    ``version`` is what :func:`orderlake.sinks.lake.current_version` gave before the table was replaced.
+    """
+    return changed_rows(spark.read.table(version), spark.read.table(table))
+
+
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -194,9 +306,19 @@ def seed_source_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return seed_source_orders_if_absent(read_source(spark, source_dir, DELIVERY_ORDERS))
 
 
+def _listed(text: str) -> ListedTable:
+    name, _, column = text.partition(":")
+    schema, _, table = name.rpartition(".")
+    return ListedTable(schema or "public", table, column or None)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Daily refresh of bronze and gold conversation tables.")
     parser.add_argument("--source-dir", required=True)
+    parser.add_argument(
+        "--table", action="append", metavar="SCHEMA.TABLE[:COLUMN]",
+        help="source table to extract, and the column whose day partitions it; repeat for each table (default: the daily list)",
+    )
     parser.add_argument("--backfill", nargs=2, metavar=("START_DAY", "END_DAY"), default=None)
     args = parser.parse_args(argv)
 
@@ -206,7 +328,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.backfill:
         gold_backfill_job(spark, args.source_dir, *args.backfill)
     else:
-        daily_conversation_refresh(spark, args.source_dir)
+        refresh_listed_tables(spark, args.source_dir, [_listed(t) for t in args.table] if args.table else DAILY_TABLES).show(truncate=False)
 
 
 
@@ -216,6 +338,17 @@ SELECT * FROM ({CONVERSATION_SUMMARY_SQL})
 WHERE p_creation_date BETWEEN DATE '{DEFAULT_BACKFILL[0]}' AND DATE '{DEFAULT_BACKFILL[1]}'
 """
 
+LISTED_TABLES_SQL = """
+SELECT 'bronze.public_delivery_orders' AS bronze_table, count(*) AS row_count, count(DISTINCT CAST(creation_time AS DATE)) AS day_count,
+       min(CAST(creation_time AS DATE)) AS first_day, max(CAST(creation_time AS DATE)) AS last_day FROM delivery_orders
+UNION ALL SELECT 'bronze.public_chat_messages', count(*), count(DISTINCT CAST(message_sent_time AS DATE)),
+       min(CAST(message_sent_time AS DATE)), max(CAST(message_sent_time AS DATE)) FROM chat_messages
+UNION ALL SELECT 'bronze.metrics_order_descriptors', count(*), count(DISTINCT p_creation_month), min(p_creation_month), max(p_creation_month)
+       FROM order_descriptors
+UNION ALL SELECT 'bronze.config_build_targets', count(*), NULL, NULL, NULL FROM build_targets
+UNION ALL SELECT 'bronze.config_model_nodes', count(*), NULL, NULL, NULL FROM model_nodes
+"""
+
 CITY_MONTH_OVER_SUMMARY_SQL = f"""
 SELECT city_code, CAST(date_trunc('month', p_creation_date) AS DATE) AS month_start, count(*) AS orders,
        count(num_messages_courier) AS orders_with_chat,

@@ -302,7 +302,7 @@ def replace_partitions(
     path = _new_folder(spark, name, CHANGE_PREFIX)
     _prepared(df, partition_by).write.format(fmt).partitionBy(partition_by).save(path)
     filled = {_partition_value(p) for p in _matching(spark, f"{path}/{partition_by}=*")}
-    for value in sorted({str(v) for v in values} - filled):
+    for value in {NULL_PARTITION if v is None else str(v) for v in values} - {v or NULL_PARTITION for v in filled}:
         df.drop(partition_by).limit(0).write.format(fmt).save(f"{path}/{partition_by}={value}")
     _point_partitions_at(spark, current_version(spark, name), partition_by, path)
     return spark.read.table(name)
