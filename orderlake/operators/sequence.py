@@ -5,9 +5,9 @@ cut into time buckets (days of the send time by default, hours for hot chats; NU
 the first bucket). Windows run per ``(order_id, bucket)``, and what crosses a bucket boundary (the last
 stage so far, the previous and next message, running counts) is carried by a small table of
 per-bucket summaries, windowed per order and joined back on ``(order_id, bucket)``. Messages
-with equal times share a bucket, so ties never straddle a boundary. The summaries are taken
-from the windowed rows, which already sit partitioned by ``(order_id, bucket)``, so the
-messages are shuffled once.
+with equal times share a bucket, so ties never straddle a boundary. The summaries are aggregated
+before their shuffle, and the join finds the windowed rows partitioned as it needs them, so each
+message is shuffled once.
 """
 
 from __future__ import annotations
@@ -47,10 +47,18 @@ def with_buckets(
     return rows.join(marks, F.col(key) == F.col("_hot_key"), "left").withColumn("_bucket", bucket).drop("_hot", "_hot_key")
 
 
+# Bucket of messages without a time: before all others, and equal to itself in a join.
+UNTIMED_BUCKET = -(1 << 62)
+
+
 def _bucketed(messages: DataFrame, key: str, time_col: str, tie_breakers: Sequence[str], granularity: str):
-    df = with_buckets(messages, key, time_col, granularity).withColumn("_seq", sequence_key(time_col, tie_breakers))
+    df = (
+        with_buckets(messages, key, time_col, granularity)
+        .withColumn("_bucket", F.coalesce("_bucket", F.lit(UNTIMED_BUCKET)))
+        .withColumn("_seq", sequence_key(time_col, tie_breakers))
+    )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("_seq")
-    buckets = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_first())
+    buckets = Window.partitionBy(key).orderBy("_bucket")
     return df, in_bucket, buckets
 
 
@@ -78,24 +86,22 @@ def message_window_columns(
         F.lead(F.col(time_col)).over(in_bucket).alias("_next_local"),
         F.lead(F.lit(True)).over(in_bucket).isNull().alias("_last_in_bucket"),
     )
-    summary = local.groupBy(key, "_bucket").agg(
+    summary = df.groupBy(key, "_bucket").agg(
         F.max(staged).alias("_bucket_stage"),
         F.min(F.struct(F.col("_seq").alias("k"), F.col("user_type").alias("r"))).alias("_bucket_first"),
         F.min(F.col(time_col)).alias("_bucket_min_time"),
     )
     before = buckets.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        F.col(key).alias("_carry_key"),
-        F.col("_bucket").alias("_carry_bucket"),
+        key,
+        "_bucket",
         F.max("_bucket_stage").over(before).alias("_stage_carry"),
         F.min("_bucket_first").over(buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))["r"].alias(
             "first_message_by"
         ),
         F.lead("_bucket_min_time").over(buckets).alias("_next_bucket_time"),
     )
-    joined = local.join(
-        carry, F.col(key).eqNullSafe(F.col("_carry_key")) & F.col("_bucket").eqNullSafe(F.col("_carry_bucket"))
-    )
+    joined = local.join(carry, [key, "_bucket"])
     return joined.select(
         F.col(key),
         F.col(time_col),
@@ -129,17 +135,15 @@ def stage_transitions(
         F.lag("order_stage").over(in_bucket).alias("_prev_local"),
         F.lag(F.lit(True)).over(in_bucket).isNull().alias("_first_in_bucket"),
     )
-    summary = local.groupBy(key, "_bucket").agg(
+    summary = df.groupBy(key, "_bucket").agg(
         F.max(F.struct(F.col("_seq").alias("k"), F.col("order_stage").alias("s"))).alias("_bucket_last")
     )
     carry = summary.select(
-        F.col(key).alias("_carry_key"),
-        F.col("_bucket").alias("_carry_bucket"),
+        key,
+        "_bucket",
         F.lag("_bucket_last").over(buckets)["s"].alias("_prev_bucket_stage"),
     )
-    joined = local.join(
-        carry, F.col(key).eqNullSafe(F.col("_carry_key")) & F.col("_bucket").eqNullSafe(F.col("_carry_bucket"))
-    )
+    joined = local.join(carry, [key, "_bucket"])
     prev = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_stage")).otherwise(F.col("_prev_local"))
     return joined.select(prev.alias("from_stage"), F.col("order_stage").alias("to_stage")).where(
         F.col("from_stage").isNotNull() & (F.col("from_stage") != F.col("to_stage"))

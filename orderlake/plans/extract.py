@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.timeparts import calendar_day, is_date_or_timestamp
 from orderlake.sinks.lake import replace_partitions, replace_table, table_location
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, ORDER_DESCRIPTORS, read_parquet_path, read_source
-from orderlake.sources.jdbc import slice_predicates
+from orderlake.sources.jdbc import quantile_bounds, range_predicates, slice_bounds
 
 BRONZE = "bronze"
 PARTITION_COLUMN = "p_creation_date"
@@ -108,28 +109,23 @@ def incremental_extract_job(spark: SparkSession, source_dir: str, start_day=DEFA
     return extract_date_range(orders, DELIVERY_ORDERS, "creation_time", start_day, end_day)
 
 
+def read_ranges(source: DataFrame, column: str, bounds: list[int]) -> DataFrame:
+    """The source as a union of one scan for each range of ``column`` between ``bounds``; together they
+    cover every row, NULLs included, none twice."""
+    return reduce(DataFrame.unionByName, [source.where(predicate) for predicate in range_predicates(column, bounds)])
+
+
 def read_sliced(source: DataFrame, column: str, lower: int, upper: int, slices: int) -> DataFrame:
-    """The source as a union of ``slices`` range scans of ``column`` that together cover every
-    row: below ``lower``, above ``upper`` and NULL included, none twice."""
-    parts = [source.where(predicate) for predicate in slice_predicates(column, lower, upper, slices)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The source as a union of ``slices`` ranges of equal width from ``lower`` to ``upper``."""
+    return read_ranges(source, column, slice_bounds(lower, upper, slices))
 
 
 def parallel_extract_job(
     spark: SparkSession, source_dir: str, column: str = "order_id", lower: int | None = None, upper: int | None = None, slices: int = 8
 ) -> DataFrame:
-    """Chat messages read in order-id slices, then written exactly as the plain extract."""
+    """Chat messages read in order-id slices of about equal size, then written exactly as the plain extract."""
     messages = read_source(spark, source_dir, CHAT_MESSAGES)
-    if lower is None or upper is None:
-        bounds = messages.agg(F.min(column), F.max(column)).first()
-        lower = bounds[0] if lower is None else lower
-        upper = bounds[1] if upper is None else upper
-    if lower is None:
-        lower, upper = 0, 0
-    sliced = read_sliced(messages, column, lower, upper, slices)
+    sliced = read_ranges(messages, column, quantile_bounds(messages, column, slices, lower, upper))
     return extract_to_bronze(sliced, CHAT_MESSAGES, partition_col="message_sent_time")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import extract
 from orderlake.sinks import lake
+from orderlake.sources import jdbc
 
 ORDERS = "order_id bigint, city_code string, creation_time timestamp_ntz"
 
@@ -92,6 +93,18 @@ def test_slices_cover_every_row_once(spark):
         )
 
 
+def test_quantile_slices_hold_about_the_same(spark, sf_mid):
+    messages = spark.read.parquet(f"{sf_mid}/chat_messages.parquet")
+    bounds = jdbc.quantile_bounds(messages, "order_id", 8)
+    largest_id = messages.where("order_id IS NOT NULL").groupBy("order_id").count().agg(F.max("count")).first()[0]
+    sizes = [messages.where(p).count() for p in jdbc.range_predicates("order_id", bounds)]
+    assert sum(sizes) == messages.count() and len(sizes) == 8
+    assert max(sizes) <= max(2 * sum(sizes) / 8, largest_id + sum(sizes) / 8)
+    assert jdbc.quantile_bounds(messages.limit(0), "order_id", 8) == []
+    inside = jdbc.quantile_bounds(messages, "order_id", 4, bounds[1], bounds[2])
+    assert all(bounds[1] <= b <= bounds[2] for b in inside)
+
+
 def test_read_by_path_recovers_partition(spark):
     rows = orders(spark, [(1, "AAA", ts(1)), (2, "BBB", None)])
     extract.extract_to_bronze(rows, "t_path", partition_col="creation_time")

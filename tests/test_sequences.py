@@ -79,3 +79,17 @@ def test_sessions_split_on_gaps_not_on_equal_times(spark):
         (1, 2, t("2023-01-02 00:40:01"), t("2023-01-02 00:40:01"), 1),
         (2, 1, t("2023-01-02 00:00:00"), t("2023-01-02 00:30:00"), 2),
     ]
+
+
+def test_messages_are_shuffled_once(spark):
+    """With broadcasts of tables off, one exchange takes messages as they are; others take sums of buckets."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for columns in (message_window_columns, stage_transitions):
+            plan = columns(messages(spark, [(1, "2023-01-01T10:00:00", 10, "A")]))._jdf.queryExecution().executedPlan().toString()
+            lines = [line.lstrip(" :+-").split(" ")[0].split("(")[0] for line in plan.splitlines()]
+            below = [next(op for op in lines[i + 1 :] if op != "Project") for i, op in enumerate(lines) if op == "Exchange"]
+            assert below.count("BroadcastHashJoin") == 1 and set(below) <= {"BroadcastHashJoin", "SortAggregate", "HashAggregate", "Window"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
