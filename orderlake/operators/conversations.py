@@ -175,16 +175,6 @@ def conversation_summary(
     order_rows = orders.select(
         "order_id", "city_code", F.col("creation_time").alias("order_created_at")
     ).withColumn("p_creation_date", calendar_day("order_created_at"))
-    gold = order_rows.join(summary, "order_id", "left")
-    if include_orphans:
-        known = orders.select("order_id").where(F.col("order_id").isNotNull())
-        orphans = summary.join(known, summary["order_id"].eqNullSafe(known["order_id"]), "left_anti")
-        orphans = orphans.select(
-            "order_id",
-            F.lit(None).cast("string").alias("city_code"),
-            *MESSAGE_SUMMARY_COLUMNS,
-            F.lit(None).cast(orders.schema["creation_time"].dataType).alias("order_created_at"),
-            F.lit(None).cast("date").alias("p_creation_date"),
-        )
-        gold = gold.select(*GOLD_COLUMNS).unionByName(orphans)
+    # NULL ids match nothing, so orders and messages without an id stay rows of their own.
+    gold = order_rows.join(summary, "order_id", "full" if include_orphans else "left")
     return gold.select(*GOLD_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.conversations import STAGE_FINAL, STAGE_OPENING, conversation_summary
-from orderlake.sinks.lake import replace_table
+from orderlake.sinks.lake import is_built_from, replace_table
 from orderlake.sources.files import CHAT_MESSAGES, DELIVERY_ORDERS, read_source
 
 GOLD_TABLE = "gold.customer_courier_conversations"
@@ -19,10 +19,12 @@ GOLD_WITH_ORPHANS_TABLE = "gold.customer_courier_conversations_with_orphans"
 PARTITION_COLUMN = "p_creation_date"
 
 
-def build_gold(orders: DataFrame, messages: DataFrame, table: str = GOLD_TABLE, stage: str = STAGE_FINAL) -> DataFrame:
+def build_gold(
+    orders: DataFrame, messages: DataFrame, table: str = GOLD_TABLE, stage: str = STAGE_FINAL, built_from: str | None = None
+) -> DataFrame:
     """Compute the summary and replace ``table`` as a whole, partitioned by order day."""
     gold = conversation_summary(orders, messages, stage=stage)
-    return replace_table(gold, table, partition_by=PARTITION_COLUMN)
+    return replace_table(gold, table, partition_by=PARTITION_COLUMN, built_from=built_from)
 
 
 def conversation_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +32,14 @@ def conversation_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     final stage and first response delay. Replaces the gold table."""
     orders = read_source(spark, source_dir, DELIVERY_ORDERS)
     messages = read_source(spark, source_dir, CHAT_MESSAGES)
-    return build_gold(orders, messages)
+    return build_gold(orders, messages, built_from=source_dir)
+
+
+def stored_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold table as it is stored; built first if there is none from these sources."""
+    if not is_built_from(spark, GOLD_TABLE, source_dir):
+        conversation_summary_job(spark, source_dir)
+    return spark.read.table(GOLD_TABLE)
 
 
 def conversation_summary_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:

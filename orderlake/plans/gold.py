@@ -26,7 +26,7 @@ from orderlake.plans.conversations import (
     GOLD_TABLE,
     PARTITION_COLUMN,
     build_gold,
-    conversation_summary_job,
+    stored_gold,
 )
 from orderlake.plans.extract import (
     PARTITION_COLUMN as BRONZE_DAY,
@@ -110,17 +110,17 @@ def refresh_listed_tables(spark: SparkSession, source_dir: str, tables: Sequence
             stored_rows.agg(F.count(F.lit(1)).alias("row_count"), days.alias("day_count"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
             .select(F.lit(listed.bronze_table).alias("bronze_table"), "*")
         )
-    gold_from_bronze(spark)
+    gold_from_bronze(spark, source_dir)
     return reduce(DataFrame.unionByName, reports)
 
 
-def gold_from_bronze(spark: SparkSession) -> DataFrame:
+def gold_from_bronze(spark: SparkSession, built_from: str | None = None) -> DataFrame:
     """Rebuild gold from the two bronze tables.
 
     Their day columns mean different days and are dropped; the join is on ``order_id`` only.
     """
     orders, messages = (spark.read.table(t.bronze_table).drop(BRONZE_DAY) for t in CHAT_TABLES)
-    return build_gold(orders, messages)
+    return build_gold(orders, messages, built_from=built_from)
 
 
 def daily_conversation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,8 +246,8 @@ def gold_rows_for_days(spark: SparkSession, start_day, end_day, table: str = GOL
 
 
 def gold_rows_for_days_job(spark: SparkSession, source_dir: str, start_day=DEFAULT_BACKFILL[0], end_day=DEFAULT_BACKFILL[1]) -> DataFrame:
-    """Refresh gold from the sources, then serve the rows of a range of order days."""
-    conversation_summary_job(spark, source_dir)
+    """Serve the stored gold rows of a range of order days."""
+    stored_gold(spark, source_dir)
     return gold_rows_for_days(spark, start_day, end_day)
 
 
@@ -272,8 +272,8 @@ def query_gold_sql(spark: SparkSession, sql_text: str, args: dict | None = None,
 
 
 def query_gold_sql_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh gold, then run the city-and-month analyst query from 2022-06-01."""
-    conversation_summary_job(spark, source_dir)
+    """Run the city-and-month analyst query over the stored gold table, from 2022-06-01."""
+    stored_gold(spark, source_dir)
     return query_gold_sql(spark, CITY_MONTH_SQL, {"since": dt.date(2022, 6, 1)})
 
 

@@ -22,6 +22,7 @@ evenly sized files instead of one file per day per task.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Iterable
@@ -57,6 +58,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 VERSION_PREFIX = "version-"
 CHANGE_PREFIX = "change-"
+BUILT_FROM = "built_from"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -206,11 +208,13 @@ def replace_table(
     partition_by: str | None = None,
     fmt: str = DEFAULT_FORMAT,
     enforce_schema: bool = True,
+    built_from: str | None = None,
 ) -> DataFrame:
     """Replace the whole table with ``df`` (days missing from ``df`` disappear) and read it back.
 
     With ``enforce_schema`` the write is refused when the stored table has other columns or
     types. The partition column, if any, is stored last. Of runs at the same time the last wins.
+    ``built_from`` is kept with the version, for :func:`is_built_from`.
     """
     spark = df.sparkSession
     if enforce_schema:
@@ -219,10 +223,25 @@ def replace_table(
     path = _new_folder(spark, name, VERSION_PREFIX)
     writer = rows.write.format(fmt)
     (writer if partition_by is None else writer.partitionBy(partition_by)).save(path)
-    _show_version(spark, name, _register_version(spark, name, path, rows.schema, partition_by, fmt))
+    version = _register_version(spark, name, path, rows.schema, partition_by, fmt)
+    if built_from is not None:
+        spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('{BUILT_FROM}' = '{_digest(built_from)}')")
+    _show_version(spark, name, version)
     return spark.read.schema(rows.schema).format(fmt).load(path)
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def is_built_from(spark: SparkSession, name: str, built_from: str) -> bool:
+    """True if the catalog has a version of ``name`` that was built from there and not changed since."""
+    if not spark.catalog.tableExists(name):
+        return False
+    kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {current_version(spark, name)}").collect()}
+    return kept.get(BUILT_FROM) == _digest(built_from)
+
+
 def _register_version(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None, fmt: str) -> str:
     """Create the catalog table for the version of ``name`` stored in ``path`` and return its name."""
     version = f"{name}_{path.rsplit('/', 1)[1].replace('-', '_')}"
@@ -304,7 +323,9 @@ def replace_partitions(
     filled = {_partition_value(p) for p in _matching(spark, f"{path}/{partition_by}=*")}
     for value in {NULL_PARTITION if v is None else str(v) for v in values} - {v or NULL_PARTITION for v in filled}:
         df.drop(partition_by).limit(0).write.format(fmt).save(f"{path}/{partition_by}={value}")
-    _point_partitions_at(spark, current_version(spark, name), partition_by, path)
+    version = current_version(spark, name)
+    spark.sql(f"ALTER TABLE {version} UNSET TBLPROPERTIES IF EXISTS ('{BUILT_FROM}')")
+    _point_partitions_at(spark, version, partition_by, path)
     return spark.read.table(name)
 
 

@@ -40,6 +40,16 @@ def test_backfill_resumes_without_redoing_days(spark, sf_small):
     assert again.where(F.col("p_creation_date") == dt.date(2023, 1, 2)).count() == fresh
 
 
+def test_serving_stored_gold_starts_no_rebuild(spark, sf_small, odd_dir):
+    gold.query_gold_sql_job(spark, sf_small)
+    version = current_version(spark, conversations.GOLD_TABLE)
+    gold.query_gold_sql_job(spark, sf_small)
+    gold.gold_rows_for_days_job(spark, sf_small)
+    assert current_version(spark, conversations.GOLD_TABLE) == version
+    gold.gold_rows_for_days_job(spark, odd_dir)
+    assert current_version(spark, conversations.GOLD_TABLE) != version
+
+
 def test_query_gold_sql_binds_parameters(spark, sf_small):
     got = gold.query_gold_sql_job(spark, sf_small)
     total = got.agg(F.sum("orders")).first()[0]
