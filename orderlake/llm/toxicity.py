@@ -209,7 +209,8 @@ def fitted_model(docs: DataFrame, labels: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], ["doc_id", "toxic", "lang", "words"])
 
     rows = (
-        docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+        docs.select("doc_id", "text", "lang")
+        .where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.col("lang").cast("string").alias("lang"), "text")
         .mapInArrow(described, "doc_id long, toxic int, lang string, words binary")
@@ -245,7 +246,10 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def without_toxic_documents(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame) -> DataFrame:
-    """The documents that score under the threshold of a model fitted to ``labels``."""
+    """The documents that score under the threshold of a model fitted to ``labels``.
+
+    Null and empty texts stay, as nothing in them is toxic. An empty table stays empty.
+    """
     model = fitted_model(labelled_docs.select("doc_id", "text", "lang"), labels.where(~held_out()))
     return toxicity_scores(docs, model).where(F.col("score") < THRESHOLD).select("document.*")
 
