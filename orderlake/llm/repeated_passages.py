@@ -33,6 +33,7 @@ ANCHORS = WINDOW_WORDS - ANCHOR_WORDS + 1
 BLOCK_CELLS = 1 << 23
 MAX_CELLS = 1 << 28
 MERGED_AT_ONCE = 64
+MERGED_CELLS = 1 << 21
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -72,20 +73,37 @@ def _packed(bits: np.ndarray) -> bytes:
     return zlib.compress(np.packbits(bits).tobytes(), 1)
 
 
+def _counted(once: np.ndarray, again: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells counted at all, and those counted more than once, after ``more`` have been added."""
+    cells, times = np.unique(np.concatenate([once, again, *more]), return_counts=True)
+    return cells, cells[times > 1]
+
+
 def _sketches(cells: int):
-    """A function that gives the sketch of a partition: cells counted once, and more than once."""
+    """A function that gives the sketch of a partition: cells counted once, and more than once.
+
+    Only occupied cells are held, so a task's memory follows its texts and not the size of the sketch.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, cells), np.uint8)
+        once = again = np.zeros(0, np.uint32)
+        more, waiting = [], 0
         for batch in batches:
             for words in hashed_words(batch.column(0), NOT_WHITE_SPACE):
-                for row, places in zip(counts, _cells(_anchored(words)[2], cells)):
-                    found, times = np.unique(places, return_counts=True)
-                    row[found] = np.minimum(row[found] + np.minimum(times, 2), 2)
-        part = TaskContext.get().partitionId()
-        for k, block in enumerate(counts.reshape(-1, min(cells, BLOCK_CELLS))):
-            if block.any():
-                yield pa.RecordBatch.from_pydict({"block": [k], "part": [part], "once": [_packed(block > 0)], "again": [_packed(block > 1)]})
+                first, second = _cells(_anchored(words)[2], cells)
+                more += [first.astype(np.uint32), (second + cells).astype(np.uint32)]
+                waiting += 2 * len(first)
+                if waiting > max(MERGED_CELLS, len(once)):
+                    once, again = _counted(once, again, more)
+                    more, waiting = [], 0
+        once, again = _counted(once, again, more)
+        part, size = TaskContext.get().partitionId(), min(cells, BLOCK_CELLS)
+        for k in np.unique(once // size).tolist():
+            bits = np.zeros((2, size), bool)
+            for row, occupied in zip(bits, (once, again)):
+                begin, end = np.searchsorted(occupied, [k * size, (k + 1) * size])
+                row[occupied[begin:end] - k * size] = True
+            yield pa.RecordBatch.from_pydict({"block": [k], "part": [part], "once": [_packed(bits[0])], "again": [_packed(bits[1])]})
 
     return sketch
 
