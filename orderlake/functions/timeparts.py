@@ -19,6 +19,12 @@ def calendar_day(c) -> Column:
     return F.to_date(_col(c))
 
 
+def on_days(c, days) -> Column:
+    """Whether a date is one of ``days``, which may hold None; reads only those partitions of a table."""
+    day = _col(c)
+    return F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
+
+
 def month_start(c) -> Column:
     """First day of the month of a date or timestamp, as a ``date``."""
     return F.trunc(F.to_date(_col(c)), "month")

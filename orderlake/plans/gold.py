@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import bounded_string
+from orderlake.functions.timeparts import on_days
 from orderlake.operators.conversations import conversation_summary
 from orderlake.operators.gold_reports import sample_rows
 from orderlake.operators.versions import changed_rows
@@ -155,9 +156,7 @@ def refresh_touched_orders(orders: DataFrame, messages: DataFrame, watermark: dt
     gold = spark.read.table(table).select(*fresh.columns)
     stale, kept = split(gold, "order_created_at")
     days = [r[0] for r in fresh.select(PARTITION_COLUMN).unionByName(stale.select(PARTITION_COLUMN)).distinct().collect()]
-    day = F.col(PARTITION_COLUMN)
-    in_days = F.when(day.isNull(), F.lit(None in days)).otherwise(day.isin([d for d in days if d is not None]))
-    replace_partitions(kept.where(in_days).unionByName(fresh), table, PARTITION_COLUMN, values=days)
+    replace_partitions(kept.where(on_days(PARTITION_COLUMN, days)).unionByName(fresh), table, PARTITION_COLUMN, values=days)
     return fresh
 
 

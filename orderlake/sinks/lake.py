@@ -195,11 +195,11 @@ def declare_table(df: DataFrame, name: str, partition_by: Iterable[str], fmt: st
     register_table(spark, name, fmt, partitioned=True)
 
 
-def _prepared(df: DataFrame, partition_by: str | None) -> DataFrame:
+def _prepared(df: DataFrame, partition_by: str | None, arranged: bool = False) -> DataFrame:
     if partition_by is None:
         return df
-    columns = [c for c in df.columns if c != partition_by] + [partition_by]
-    return df.select(*columns).hint("rebalance", partition_by)
+    rows = df.select(*[c for c in df.columns if c != partition_by], partition_by)
+    return rows if arranged else rows.hint("rebalance", partition_by)
 
 
 def replace_table(
@@ -209,17 +209,19 @@ def replace_table(
     fmt: str = DEFAULT_FORMAT,
     enforce_schema: bool = True,
     built_from: str | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """Replace the whole table with ``df`` (days missing from ``df`` disappear) and read it back.
 
     With ``enforce_schema`` the write is refused when the stored table has other columns or
     types. The partition column, if any, is stored last. Of runs at the same time the last wins.
-    ``built_from`` is kept with the version, for :func:`is_built_from`.
+    ``built_from`` is kept with the version, for :func:`is_built_from`. Rows that are ``arranged``
+    already, with one task for each file, are not rebalanced.
     """
     spark = df.sparkSession
     if enforce_schema:
         check_schema(df, name, partition_by, fmt)
-    rows = _prepared(df, partition_by)
+    rows = _prepared(df, partition_by, arranged)
     path = _new_folder(spark, name, VERSION_PREFIX)
     writer = rows.write.format(fmt)
     (writer if partition_by is None else writer.partitionBy(partition_by)).save(path)
@@ -306,7 +308,7 @@ def _point_partitions_at(spark: SparkSession, table: str, partition_by: str, fol
 
 
 def replace_partitions(
-    df: DataFrame, name: str, partition_by: str, fmt: str = DEFAULT_FORMAT, values: Iterable = ()
+    df: DataFrame, name: str, partition_by: str, fmt: str = DEFAULT_FORMAT, values: Iterable = (), arranged: bool = False
 ) -> DataFrame:
     """Replace the partitions present in ``df`` and those in ``values``; others keep their files.
 
@@ -317,9 +319,9 @@ def replace_partitions(
     spark = df.sparkSession
     check_schema(df, name, partition_by, fmt)
     if not attach_table(spark, name, fmt):
-        return replace_table(df, name, partition_by, fmt)
+        return replace_table(df, name, partition_by, fmt, arranged=arranged)
     path = _new_folder(spark, name, CHANGE_PREFIX)
-    _prepared(df, partition_by).write.format(fmt).partitionBy(partition_by).save(path)
+    _prepared(df, partition_by, arranged).write.format(fmt).partitionBy(partition_by).save(path)
     filled = {_partition_value(p) for p in _matching(spark, f"{path}/{partition_by}=*")}
     for value in {NULL_PARTITION if v is None else str(v) for v in values} - {v or NULL_PARTITION for v in filled}:
         df.drop(partition_by).limit(0).write.format(fmt).save(f"{path}/{partition_by}={value}")
