@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import stored
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 RAW = {name: re.compile(rf"</{name}\b[^>]*>|\Z", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
@@ -47,6 +49,7 @@ PLAIN_WORDS = frozenset("area articles bar block bottom box buttons container le
 
 GROUP_PAGES = 64
 PARTNERS = 5
+BROADCAST_HOSTS = 200_000
 # Two pages are copies, and say nothing about their template, if more than this share of both is the same.
 COPY_SHARE = 0.8
 
@@ -243,11 +246,15 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     name = F.lower(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
     given = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").withColumn("host", F.when(name != "", name))
+    # Hosts with several groups. They are sent to all tasks if there are few enough, which spares the pages a shuffle.
     counts = given.where("host is not null").groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
+    large = stored(counts.where("groups > 1"))
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
     # A page without a host is a group of its own.
-    spread = F.xxhash64("page_id", "url")
-    group = F.when(F.col("host").isNull(), F.xxhash64("page_id", "url", "html")).otherwise(F.pmod(spread, F.col("groups")))
-    grouped = given.join(counts, "host", "left").select("host", group.alias("group"), "page_id", "url", "html")
+    spread = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    group = F.when(F.col("host").isNull(), F.xxhash64("page_id", "url", "html")).otherwise(spread)
+    grouped = given.join(large, "host", "left").select("host", group.alias("group"), "page_id", "url", "html")
     return (
         grouped.repartition("host", "group")
         .sortWithinPartitions("host", "group")
