@@ -136,3 +136,28 @@ def order_stage_vocabulary(messages: DataFrame) -> DataFrame:
             F.length("order_stage").cast("int").alias("length"),
         )
     )
+
+
+def customer_retention_by_cohort(messages: DataFrame) -> DataFrame:
+    """Of the customers who first chatted in a month, how many were active so many months later.
+
+    A customer is active in a month if a message with their ``customer_id`` was sent in it, whoever sent it.
+    Months in which nobody of a cohort was active have no row. Rows without a customer or a time do not count.
+    """
+    # A customer has few months, so their set is gathered in one shuffle of partly merged sets.
+    months = (
+        messages.where(F.col("customer_id").isNotNull() & F.col("message_sent_time").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set(month_start("message_sent_time")).alias("months"))
+    )
+    cohort = F.array_min("months").alias("cohort_month")
+    active = months.select(cohort, F.explode("months").alias("month")).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month",
+        (number("month") - number("cohort_month")).alias("months_after"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

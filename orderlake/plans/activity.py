@@ -65,6 +65,11 @@ def customer_contact_frequency_job(spark: SparkSession, source_dir: str) -> Data
     return activity.customer_contact_frequency(_messages(spark, source_dir))
 
 
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each month's new customers who chat again in later months."""
+    return activity.customer_retention_by_cohort(_messages(spark, source_dir))
+
+
 def conversations_crossing_midnight_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chats whose messages fall on more than one day."""
     return activity.conversations_crossing_midnight(_messages(spark, source_dir))
@@ -212,6 +217,16 @@ SELECT customer_id, CAST(date_trunc('month', message_sent_time) AS DATE) AS mont
 FROM chat_messages WHERE message_sent_time IS NOT NULL GROUP BY 1, 2
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', message_sent_time) AS DATE) AS month FROM chat_messages
+           WHERE customer_id IS NOT NULL AND message_sent_time IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_after, cohort_size,
+       count(*) AS active_customers, count(*) / cohort_size AS retention
+FROM a JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
 CONVERSATIONS_CROSSING_MIDNIGHT_SQL = """
 SELECT order_id, min(CAST(message_sent_time AS DATE)) AS first_day, max(CAST(message_sent_time AS DATE)) AS last_day,
        count(DISTINCT CAST(message_sent_time AS DATE)) AS days_with_messages

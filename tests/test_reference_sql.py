@@ -17,6 +17,7 @@ CASES = [
     (activity.courier_daily_workload_job, activity.COURIER_DAILY_WORKLOAD_SQL),
     (activity.top_couriers_monthly_job, activity.TOP_COURIERS_MONTHLY_SQL),
     (activity.customer_contact_frequency_job, activity.CUSTOMER_CONTACT_FREQUENCY_SQL),
+    (activity.customer_retention_job, activity.CUSTOMER_RETENTION_SQL),
     (activity.conversations_crossing_midnight_job, activity.CONVERSATIONS_CROSSING_MIDNIGHT_SQL),
     (activity.courier_reassignments_job, activity.COURIER_REASSIGNMENTS_SQL),
     (activity.order_stage_vocabulary_job, activity.ORDER_STAGE_VOCABULARY_SQL),
