@@ -271,7 +271,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 def without_near_duplicates(docs: DataFrame, percent: int = CORPUS_SIMILARITY_PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``; all columns as they came.
 
-    Of rows that share a ``doc_id`` one stays. Rows without a ``doc_id`` all stay.
+    Of rows that share a ``doc_id`` and text one stays; unlike texts under one ``doc_id`` all stay or go
+    together. Rows without a ``doc_id`` all stay.
     """
     groups = stored(near_duplicate_groups(docs, percent).where("doc_id is not null").select("doc_id", "kept"))
     left_out = groups.where("not kept").select("doc_id").distinct()
@@ -279,7 +280,7 @@ def without_near_duplicates(docs: DataFrame, percent: int = CORPUS_SIMILARITY_PE
     if repeated.isEmpty():
         return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
     once = docs.join(left_out.unionByName(repeated), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

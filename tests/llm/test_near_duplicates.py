@@ -78,3 +78,10 @@ def test_bands_miss_fewer_than_one_pair_in_a_million():
     for percent in (50, 80, 85, 95):
         size = registers_per_band(percent)
         assert (1 - (percent / 100) ** size) ** (REGISTERS // size) < 1e-6
+
+
+def test_unlike_texts_under_one_id_stay(spark):
+    words = lambda start: " ".join(map(str, range(start, start + 40)))
+    rows = [(1, words(0)), (1, words(500)), (1, words(500)), (2, words(900)), (3, words(900))]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({(1, words(0)), (1, words(500)), (2, words(900))})
