@@ -6,7 +6,8 @@ probes again between the two nearest ones, until each splitter meets its toleran
 exchange moves every row to its place.
 
 The upper bits of the key come from the text and the lower ones from the document id, so equal
-texts lie side by side and usually share a shard, while a group too large for one can still be cut.
+texts lie side by side. Shards are cut between texts, and through a group of equal ones only where
+keeping it whole would leave the sizes uneven.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from orderlake.session import stored
 
 SHARDS = 8
 TOLERANCE = 0.001
+# A shard may be off by this share of its size to keep equal texts together.
+WHOLE_GROUPS = 0.01
 RANGE_BYTES = 64 << 20
 PROBES = 32
 ID_BITS = 23
@@ -50,9 +53,9 @@ def _counts(sizes: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def splitters(sizes: DataFrame, shards: int, pieces: int, total: int) -> np.ndarray:
     """Sorted keys that cut the rows into ``shards * pieces`` ranges.
 
-    Between shards the bytes below a key differ from the ideal by at most TOLERANCE of a shard,
-    within a shard by a quarter of a range. Where a single key is larger than that, the nearest
-    cut beside it is taken.
+    Between shards the bytes below a key differ from the ideal by at most TOLERANCE of a shard, or by
+    WHOLE_GROUPS where equal texts stay together; within a shard by a quarter of a range. Where a
+    single key is larger than that, the nearest cut beside it is taken.
     """
     count = shards * pieces
     goals = [total * k / count for k in range(1, count)]
@@ -61,22 +64,25 @@ def splitters(sizes: DataFrame, shards: int, pieces: int, total: int) -> np.ndar
     near = [[LEAST, 0, MOST, total] for _ in goals]
     while True:
         probes = set()
-        for (low, below, high, above), goal, free in zip(near, goals, slack):
+        for k, ((low, below, high, above), goal, free) in enumerate(zip(near, goals, slack), 1):
+            # The first keys of texts strictly between the two; without one, they part a single text.
+            first, last = (low >> ID_BITS) + 1, (high - 1) >> ID_BITS
+            if first > last and k % pieces == 0:
+                free = max(free, total / shards * WHOLE_GROUPS)
             if min(goal - below, above - goal) > free and high - low > 1:
-                for k in range(1, PROBES + 1):
-                    probe = low + (high - low) * k // (PROBES + 1)
-                    between_texts = probe >> ID_BITS << ID_BITS
-                    probes.add(between_texts if between_texts > low else max(probe, low + 1))
+                if first <= last:
+                    probes.update((first + (last - first) * i // (PROBES - 1)) << ID_BITS for i in range(PROBES))
+                else:
+                    probes.update(max(low + 1, low + (high - low) * i // (PROBES + 1)) for i in range(1, PROBES + 1))
         if not probes:
             break
         keys = sorted(probes)
-        bytes_below = np.cumsum(_counts(sizes, np.array(keys, np.int64))[0])[:-1].tolist()
-        for place, goal in zip(near, goals):
-            for key, below in zip(keys, bytes_below):
-                if below <= goal and key > place[0]:
-                    place[:2] = key, below
-                elif below > goal and key < place[2]:
-                    place[2:] = key, below
+        bytes_below = np.cumsum(_counts(sizes, np.array(keys, np.int64))[0])[:-1]
+        for place, at in zip(near, np.searchsorted(bytes_below, goals, side="right").tolist()):
+            if at and keys[at - 1] > place[0]:
+                place[:2] = keys[at - 1], int(bytes_below[at - 1])
+            if at < len(keys) and keys[at] < place[2]:
+                place[2:] = keys[at], int(bytes_below[at])
     return np.maximum.accumulate(
         np.array([low if goal - below <= above - goal else high for (low, below, high, above), goal in zip(near, goals)], np.int64)
     )

@@ -59,7 +59,7 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     homes = defaultdict(set)
     for r in found:
         homes[r["text"]].add(r["shard"])
-    assert sum(len(h) > 1 for t, h in homes.items() if t != texts[0]) <= 7
+    assert [t for t, h in homes.items() if len(h) > 1] == [texts[0]]
 
 
 def test_one_key_and_no_rows(spark):
