@@ -2,13 +2,17 @@
 
 A line counts by its words, in lower case and without punctuation; in scripts that put no spaces
 between words, each character counts as one. Equal lines are found by a hash of all their words,
-however short they are. Every distinct line that can be similar to another one also gets a 64-bit SimHash of its words, in which the second "is" of a line is another word than the first: a
-phrase said sixty times would otherwise outweigh all else and make unlike lines alike. Two hashes
-that differ in at most three bits always agree in two of five blocks, and many that differ in up
-to eight do, so lines are matched on each pair of blocks. Lines are also matched on runs of words: one edit leaves the
-first or the last half of a line as it was, and k replaced words leave one of k + 1 equal parts. Each shared key has a hub, its most
-frequent line, with which its other lines are compared; where lines stay apart, those outside the
-largest group are compared with the rest. A link needs an edit similarity of 0.9 over the words.
+however short they are. Every distinct line that can be similar to another one also gets a 64-bit
+SimHash of its words, in which the second "is" of a line is another word than the first: a phrase
+said sixty times would otherwise outweigh all else and make unlike lines alike.
+
+Two hashes that differ in at most two bits always agree in two of four blocks, so lines are matched
+on each pair of blocks. An edit of one word in ten turns about nine bits, which blocks seldom
+survive. Lines are therefore also matched on anchors: three pairs of neighbouring words, chosen by
+their smallest hashes, so that inserted or deleted words elsewhere do not move them. Only keys that
+two lines share are followed. Each has a hub, its most frequent line, with which its other lines are
+compared; where lines stay apart, those outside the largest group are compared with the rest. A link
+needs an edit similarity of 0.9 over the words.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from orderlake.llm.words import ALPHANUMERIC, Words, hashed_words, mixed
 from orderlake.operators.graph import smallest_reachable
@@ -30,17 +35,20 @@ from orderlake.session import stored
 LEAST_WORDS = 9
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 WIDE_PUNCTUATION = r"[\x{2010}-\x{205E}\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
-MOST_BITS = 8
-# Lines that share a run of words may differ in more bits: an edit of one word in ten turns about nine.
-MOST_BITS_WITH_RUN = 24
-RUN = 15
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# An edit of one word in ten turns about nine of the 64 bits, and more than this in hardly any line.
+MOST_BITS = 24
+BLOCK_BITS = 16
+ANCHORS, PAIRS = 8, 3
 EDIT_SIMILARITY = 0.9
 # The weight of a word by its bytes. Short words are the frequent ones of most languages; at full
 # weight they would make unrelated lines alike.
 WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
-# Up to so many line hashes (8 MB) go to every task, which spares a shuffle of all lines.
-BROADCAST_LINES = 1_000_000
+# Up to so many hashes (16 MB) go to every task, which spares a shuffle of all lines or keys.
+BROADCAST_HASHES = 2_000_000
+_ORDERS = np.random.default_rng(20_240_907).integers(1, 1 << 63, (ANCHORS, PAIRS), np.uint64) * np.uint64(2) + np.uint64(1)
+FOUND = StructType()
+for _name in ("doc_id", "number", "line", "simhash", *(f"anchor_{k}" for k in range(ANCHORS))):
+    FOUND.add(_name, LongType())
 
 
 def _line_words(texts: pa.Array) -> Iterator[Words]:
@@ -95,57 +103,35 @@ def _simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> n
     return found
 
 
+def _anchors(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """ANCHORS keys for each line, each made of PAIRS pairs of neighbouring words."""
+    inside = np.ones(len(hashes), bool)
+    inside[np.append(starts[1:], len(hashes)) - 1] = False
+    pairs = mixed(hashes[:-1] + mixed(hashes[1:]))[inside[:-1]]
+    starts = starts - np.arange(len(starts))
+    found = []
+    for k, orders in enumerate(_ORDERS):
+        key = np.full(len(starts), k, np.uint64)
+        for order in orders:
+            key = mixed(key + np.minimum.reduceat(pairs * order, starts))
+        found.append(key)
+    return found
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in _line_words(batch.column(1)):
             docs, numbers, begins, ends = _lines(words)
             if len(docs):
                 identity, _, _ = _identities(words, begins, ends)
-                simhash, long = np.zeros(len(docs), np.uint64), ends - begins >= LEAST_WORDS
+                hashes, long = np.zeros((1 + ANCHORS, len(docs)), np.uint64), ends - begins >= LEAST_WORDS
                 if long.any():
                     _, starts, own = _identities(words, begins[long], ends[long])
                     weights = WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
-                    simhash[long] = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
-                hashes = [pa.array(identity.view(np.int64)), pa.array(simhash.view(np.int64), mask=~long)]
-                arrays = [batch.column(0)[words.rows].take(pa.array(docs)), pa.array(numbers), *hashes]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "number", "line", "simhash"])
-
-
-def _run_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of runs of words, of which similar lines share one, and the line of each key.
-
-    Two lines that differ by one edit share their first or last half, counted for the shorter one.
-    Two lines of equal length with as many replaced words as may be share one of their equal parts.
-    """
-    sizes = np.diff(starts, append=len(hashes))
-    ends = starts + sizes
-    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
-    from_end = np.repeat(sizes, sizes) - 1 - place
-    front, back = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * (mixed(x.astype(np.uint64)) | np.uint64(1)))]) for x in (place, from_end))
-    lines, sums, salts = [], [], []
-    for half in (sizes // 2, (sizes - 1) // 2):
-        lines += [np.arange(len(starts))] * 2
-        sums += [front[starts + half] - front[starts], back[ends] - back[ends - half]]
-        salts += [2 * half, 2 * half + 1]
-    parts = np.where(sizes >= 20, sizes // 10 + 1, 0)
-    line = np.repeat(np.arange(len(starts)), parts)
-    part = np.arange(len(line)) - np.repeat(np.cumsum(parts) - parts, parts)
-    cuts = [starts[line] + (part + k) * sizes[line] // parts[line] for k in (0, 1)]
-    lines.append(line)
-    sums.append(front[cuts[1]] - front[cuts[0]])
-    salts.append((sizes[line] << 32) + part + (1 << 31))
-    keys = mixed(np.concatenate(sums) ^ mixed(np.concatenate(salts).astype(np.uint64)))
-    return np.concatenate(lines), keys | np.uint64(RUN)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in _line_words(batch.column(0)):
-            _, _, begins, ends = _lines(words, LEAST_WORDS)
-            if len(begins):
-                identity, starts, own = _identities(words, begins, ends)
-                lines, keys = _run_keys(words.hashes[own], starts)
-                yield pa.RecordBatch.from_arrays([pa.array(identity[lines].view(np.int64)), pa.array(keys.view(np.int64))], ["line", "key"])
+                    hashes[0, long] = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
+                    hashes[1:, long] = _anchors(words.hashes[own], starts)
+                arrays = [batch.column(0)[words.rows].take(pa.array(docs)), pa.array(numbers), pa.array(identity.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(x.view(np.int64), mask=~long) for x in hashes)], FOUND.names)
 
 
 def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,27 +139,55 @@ def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _line_words(batch.column(0)):
             _, _, begins, ends = _lines(words, LEAST_WORDS)
             if len(begins):
-                identity, at = np.unique(_identities(words, begins, ends)[0], return_index=True)
-                values = [words.hashes[b:e].astype(np.uint32).tobytes() for b, e in zip(begins[at], ends[at])]
-                yield pa.RecordBatch.from_arrays([pa.array(identity.view(np.int64)), pa.array(values)], ["line", "words"])
-
-
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Fewest words to insert, delete or replace to turn one line into the other."""
-    size = min(len(a), len(b))
-    differ = np.flatnonzero(a[:size] != b[:size])
-    head = int(differ[0]) if len(differ) else size
-    a, b = a[head:], b[head:]
-    size = min(len(a), len(b))
-    differ = np.flatnonzero(a[len(a) - size :][::-1] != b[len(b) - size :][::-1])
-    tail = int(differ[0]) if len(differ) else size
-    a, b = a[: len(a) - tail], b[: len(b) - tail]
-    steps = np.arange(len(b) + 1)
-    row = steps
-    for k, word in enumerate(a, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
-        row = np.minimum.accumulate(np.concatenate([[k], best]) - steps) + steps
-    return int(row[-1])
+                identity, starts, own = _identities(words, begins, ends)
+                limits = np.append(starts, len(own)).astype(np.int32) * 4
+                values = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(limits), pa.py_buffer(words.hashes[own].astype(np.uint32))])
+                yield pa.RecordBatch.from_arrays([pa.array(identity.view(np.int64)), values], ["line", "words"])
+
+
+def _same_ahead(a: np.ndarray, b: np.ndarray, at: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """How far ``a`` goes on like ``b`` from each place ``at``, which is ``at + shift`` in ``b``."""
+    at = at.copy()
+    going = np.flatnonzero((at >= 0) & (at < len(a)) & (at + shift < len(b)))
+    while len(going) > 2:
+        places = at[going]
+        going = going[a[places] == b[places + shift[going]]]
+        at[going] += 1
+        going = going[(at[going] < len(a)) & (at[going] + shift[going] < len(b))]
+    for k in going:
+        step = 16
+        while True:
+            left, right = a[at[k] : at[k] + step], b[at[k] + shift[k] : at[k] + shift[k] + step]
+            size = min(len(left), len(right))
+            differ = np.flatnonzero(left[:size] != right[:size])
+            at[k] += differ[0] if len(differ) else size
+            if len(differ) or size < step:
+                break
+            step *= 2
+    return at
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """Fewest words to insert, delete or replace to turn one line into the other; None if over ``most``.
+
+    For each number of edits it holds how far every diagonal of the table of both lines can be
+    followed, so the work grows with the edits and not with the product of both lengths.
+    """
+    last, middle = len(b) - len(a), most + 1
+    if abs(last) > most:
+        return None
+    shift = np.arange(-middle, middle + 1)
+    reach = np.full(len(shift), -(1 << 40))
+    reach[middle] = _same_ahead(a, b, np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
+    for edits in range(1, most + 1):
+        if reach[middle + last] >= len(a):
+            return edits - 1
+        # Only diagonals from which the last one is still in reach with the edits that are left.
+        low, high = middle + max(-edits, last - most + edits), middle + min(edits, last + most - edits) + 1
+        further = np.maximum(np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1, reach[low - 1 : high - 1])
+        own = shift[low:high]
+        reach[low:high] = _same_ahead(a, b, np.minimum(further, np.minimum(len(a), len(b) - own)), own)
+    return most if reach[middle + last] >= len(a) else None
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,16 +195,18 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         close = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-            most = (1 - EDIT_SIMILARITY) * max(len(a), len(b)) + 1e-9
-            close.append(abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most)
+            close.append(edit_distance(a, b, int((1 - EDIT_SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None)
         yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
 
 
+def _sent(hashes: DataFrame) -> DataFrame:
+    """The same rows, marked for sending to every task if they are few."""
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+
+
 def _word_sequences(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The words, as 32-bit hashes, of the given ``line`` identities."""
-    if lines.count() <= BROADCAST_LINES:
-        lines = F.broadcast(lines)
-    return stored(texts.mapInArrow(_spelled, "line long, words binary").join(lines, "line", "left_semi").dropDuplicates(["line"]))
+    return stored(texts.mapInArrow(_spelled, "line long, words binary").join(_sent(lines), "line", "left_semi").dropDuplicates(["line"]))
 
 
 def _links(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
@@ -204,28 +220,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``. Of each connected group of equal or similar lines the one in the
     smallest ``doc_id`` that comes first there stays; rows without a ``doc_id`` come last. Lines
-    without a letter or digit say nothing and stay. Returns ``doc_id`` and ``lines``, only for documents that
-    have such lines. Rows that share a ``doc_id`` are one document.
+    without a letter or digit say nothing and stay, and null or empty texts have none that count.
+    Returns ``doc_id`` and ``lines``, only for documents that have such lines, so nothing for an
+    empty table. Rows that share a ``doc_id`` are one document.
     """
-    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_occurrences, "doc_id long, number long, line long, simhash long"))
-    distinct = stored(found.groupBy("line").agg(F.min("simhash").alias("simhash"), F.count("*").alias("times")))
-    keys = []
-    for k, (a, b) in enumerate(combinations(BLOCKS, 2)):
-        parts = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in (a, b)]
-        keys.append(F.shiftleft(parts[0], 17).bitwiseOR(F.shiftleft(parts[1], 4)).bitwiseOR(F.lit(k)))
-    keyed = distinct.where("simhash is not null").select("line", "simhash", "times", F.explode(F.array(*keys)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    runs = stored(docs.select("text").mapInArrow(_runs, "line long, key long").distinct())
-    shared_runs = runs.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
-    with_runs = runs.join(shared_runs, "key").join(distinct, "line")
-    members = stored(keyed.join(shared, "key").unionByName(with_runs))
+    found = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_occurrences, FOUND))
+    hashes = FOUND.names[3:]
+    distinct = stored(found.where("simhash is not null").groupBy("line").agg(F.count("*").alias("times"), *(F.min(c).alias(c) for c in hashes)))
+    blocks = [F.shiftrightunsigned("simhash", at).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for at in range(0, 64, BLOCK_BITS)]
+    agreeing = [F.shiftleft(a, 24).bitwiseOR(F.shiftleft(b, 8)).bitwiseOR(F.lit(k)) for k, (a, b) in enumerate(combinations(blocks, 2))]
+    keyed = distinct.select("line", F.explode(F.array(*agreeing, *hashes[1:])).alias("key"))
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key"))
+    members = stored(keyed.join(_sent(shared), "key").join(distinct.select("line", "simhash", "times"), "line"))
     hubs = members.groupBy("key").agg(F.max(F.struct("times", "line", "simhash")).alias("hub")).select("key", F.col("hub.line").alias("hub"), F.col("hub.simhash").alias("hub_hash"))
     spelled = _word_sequences(docs.select("text"), stored(members.select("line").distinct()))
-    most_bits = lambda key: F.when(key.bitwiseAND(F.lit(RUN)) == RUN, MOST_BITS_WITH_RUN).otherwise(MOST_BITS)
-    near = lambda a, b, key: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= most_bits(key)
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
     stars = (
         members.join(hubs, "key")
-        .where((F.col("line") != F.col("hub")) & near("simhash", "hub_hash", F.col("key")))
+        .where((F.col("line") != F.col("hub")) & near("simhash", "hub_hash"))
         .select(F.col("line").alias("src"), F.col("hub").alias("dst"))
     )
     links = _links(stars, spelled)
@@ -238,11 +250,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("key", F.col("top.part").alias("largest"))
     )
     outer = grouped.join(largest, "key").where("part != largest").select(*(F.col(c).alias(f"outer_{c}") for c in ("key", "line", "simhash", "part")))
-    apart = (F.col("part") != F.col("outer_part")) & near("simhash", "outer_simhash", F.col("key"))
+    apart = (F.col("part") != F.col("outer_part")) & near("simhash", "outer_simhash")
     more = _links(outer.join(grouped, (F.col("outer_key") == F.col("key")) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), spelled)
 
     groups = smallest_reachable(links.unionByName(more)).withColumnRenamed("node", "line")
-    placed = found.join(groups, "line", "left").select(
+    placed = found.select("doc_id", "number", "line").join(groups, "line", "left").select(
         F.coalesce("component_id", "line").alias("group"), "doc_id", "number", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place")
     )
     first = placed.groupBy("group").agg(F.min(F.struct("place", "number")).alias("first"), F.count("*").alias("times")).where("times > 1")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
-from orderlake.llm.fuzzy_lines import MOST_BITS_WITH_RUN, _occurrences, _runs, edit_distance, repeated_lines
+import pytest
+from orderlake.llm.fuzzy_lines import FOUND, MOST_BITS, _occurrences, edit_distance, repeated_lines
 
 
 def test_edit_distance_matches_the_plain_recurrence():
@@ -17,7 +19,20 @@ def test_edit_distance_matches_the_plain_recurrence():
         for i in range(1, len(a) + 1):
             for j in range(1, len(b) + 1):
                 table[i, j] = min(table[i - 1, j] + 1, table[i, j - 1] + 1, table[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
-        assert edit_distance(np.array(a, np.uint64), np.array(b, np.uint64)) == table[len(a), len(b)]
+        for most in range(10):
+            wanted = table[len(a), len(b)] if table[len(a), len(b)] <= most else None
+            assert edit_distance(np.array(a, np.uint64), np.array(b, np.uint64), most) == wanted
+
+
+@pytest.mark.parametrize("edits", [3, 3900, 40_000])
+def test_very_long_lines_are_compared_quickly(edits):
+    draw = np.random.default_rng(edits)
+    a = draw.integers(0, 1 << 32, 40_000)
+    b = a.copy()
+    b[draw.choice(len(a), edits, replace=False)] = 7
+    began = time.process_time()
+    assert edit_distance(a, b, 4000) == (edits if edits <= 4000 else None)
+    assert time.process_time() - began < 1
 
 
 def test_later_copies_of_lines_are_found(spark):
@@ -49,7 +64,7 @@ def test_most_lines_with_one_other_word_are_found(spark):
         rows += [(i, " ".join(line)), (1000 + i, " ".join([*line[:30], word(), *line[31:]]))]
     found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r["doc_id"] >= 1000 and r["lines"] == [0] for r in found)
-    assert len(found) >= 140
+    assert len(found) >= 198
 
 
 def test_a_phrase_said_many_times_does_not_make_lines_alike(spark):
@@ -57,7 +72,7 @@ def test_a_phrase_said_many_times_does_not_make_lines_alike(spark):
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
     rows = [(i, " ".join([*(word() for _ in range(40)), *["is onhe"] * 40])) for i in range(100)]
     assert repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
-    simhashes = [r["simhash"] for r in spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(_occurrences, "doc_id long, number long, line long, simhash long").collect()]
+    simhashes = [r["simhash"] for r in spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(_occurrences, FOUND).collect()]
     apart = [((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(simhashes, simhashes[1:])]
     assert sum(apart) / len(apart) > 10
 
@@ -88,25 +103,27 @@ def test_short_lines_and_lines_without_spaces_are_compared(spark):
     assert [(r["doc_id"], r["lines"]) for r in found] == [(2, [0, 1, 2])]
 
 
-def test_nearly_all_lines_with_one_edit_become_candidates():
+@pytest.mark.parametrize("size", [10, 20, 40, 100])
+@pytest.mark.parametrize("kinds", ["replace", "insert", "delete", "replace insert delete"])
+def test_lines_with_as_many_edits_as_may_be_become_candidates(size, kinds):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 10)))
-    pairs = []
-    for i in range(6000):
-        line = [word() for _ in range(draw.randrange(10, 40))]
-        at = draw.randrange(len(line))
-        pairs.append((" ".join(line), " ".join([*line[:at], *([], [word()], [word(), line[at]])[i % 3], *line[at + 1 :]])))
-    found = 0
-    sides = []
-    for texts in zip(*pairs):
+    sides = [], []
+    for _ in range(1500):
+        line = [word() for _ in range(size)]
+        edited = [[x] for x in line]
+        for at in draw.sample(range(size), size // 10):
+            kind = draw.choice(kinds.split())
+            edited[at] = {"replace": [word()], "insert": [word(), line[at]], "delete": []}[kind]
+        for texts, words in zip(sides, (line, sum(edited, []))):
+            texts.append(" ".join(words))
+    rows = []
+    for texts in sides:
         batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
-        lines = [r for b in _occurrences(iter([batch])) for r in b.to_pylist()]
-        keys = {}
-        for b in _runs(iter([batch.select([1])])):
-            for r in b.to_pylist():
-                keys.setdefault(r["line"], set()).add(r["key"])
-        sides.append([(r["simhash"], keys[r["line"]]) for r in lines])
-    for (a, a_keys), (b, b_keys) in zip(*sides):
-        assert a_keys & b_keys
-        found += ((a ^ b) & (1 << 64) - 1).bit_count() <= MOST_BITS_WITH_RUN
-    assert found >= 0.99 * len(pairs)
+        rows.append([r for b in _occurrences(iter([batch])) for r in b.to_pylist()])
+    anchors = FOUND.names[4:]
+    found = sum(
+        any(a[k] == b[k] for k in anchors) and ((a["simhash"] ^ b["simhash"]) & (1 << 64) - 1).bit_count() <= MOST_BITS
+        for a, b in zip(*rows)
+    )
+    assert found >= 0.9 * len(rows[0])
