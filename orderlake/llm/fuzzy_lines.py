@@ -39,6 +39,7 @@ WIDE_PUNCTUATION = r"[\x{2010}-\x{205E}\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB
 MOST_BITS = 24
 BLOCK_BITS = 16
 ANCHORS, PAIRS = 8, 3
+PART_WORDS = 1 << 14
 EDIT_SIMILARITY = 0.9
 # The weight of a word by its bytes. Short words are the frequent ones of most languages; at full
 # weight they would make unrelated lines alike.
@@ -118,6 +119,20 @@ def _anchors(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def _parts(begins: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lines in parts of about PART_WORDS words, whose arrays fit a processor's cache."""
+    part = np.cumsum(ends - begins) // PART_WORDS
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return zip(np.split(begins, cuts), np.split(ends, cuts))
+
+
+def _comparable(words: Words, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The SimHash of each line and, in further rows, its anchors."""
+    _, starts, own = _identities(words, begins, ends)
+    hashes, weights = words.hashes[own], WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
+    return np.stack([_simhashes(_told_apart(hashes, starts), weights, starts), *_anchors(hashes, starts)])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in _line_words(batch.column(1)):
@@ -126,10 +141,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 identity, _, _ = _identities(words, begins, ends)
                 hashes, long = np.zeros((1 + ANCHORS, len(docs)), np.uint64), ends - begins >= LEAST_WORDS
                 if long.any():
-                    _, starts, own = _identities(words, begins[long], ends[long])
-                    weights = WEIGHTS[np.minimum(words.ends[own] - words.starts[own], len(WEIGHTS) - 1)]
-                    hashes[0, long] = _simhashes(_told_apart(words.hashes[own], starts), weights, starts)
-                    hashes[1:, long] = _anchors(words.hashes[own], starts)
+                    hashes[:, long] = np.concatenate([_comparable(words, *part) for part in _parts(begins[long], ends[long])], axis=1)
                 arrays = [batch.column(0)[words.rows].take(pa.array(docs)), pa.array(numbers), pa.array(identity.view(np.int64))]
                 yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(x.view(np.int64), mask=~long) for x in hashes)], FOUND.names)
 
@@ -193,9 +205,12 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         close = []
-        for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-            close.append(edit_distance(a, b, int((1 - EDIT_SIMILARITY) * max(len(a), len(b)) + 1e-9)) is not None)
+        for left, right in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            a, b = memoryview(left).cast("I"), memoryview(right).cast("I")
+            most = int((1 - EDIT_SIMILARITY) * max(len(a), len(b)) + 1e-9)
+            # Each word that the other line lacks takes an edit, which rules out most unlike lines at once.
+            able = abs(len(a) - len(b)) <= most and len(set(a).difference(b)) <= most and len(set(b).difference(a)) <= most
+            close.append(able and edit_distance(np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32), most) is not None)
         yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
 
 
