@@ -226,6 +226,14 @@ SELECT p_creation_month, count(*) AS num_orders FROM order_descriptors
 WHERE p_creation_month >= DATE '2022-09-01' GROUP BY 1 ORDER BY 1 LIMIT 500
 """
 
+# The rows that the published table has after a checked build: none if the data test fails.
+CHECKED_METRICS_BUILD_SQL = """
+SELECT p_creation_month, count(*) AS num_orders FROM order_descriptors
+WHERE p_creation_month >= DATE '2022-09-01'
+  AND NOT EXISTS (SELECT 1 FROM order_descriptors WHERE p_creation_month >= DATE '2022-11-01' AND order_id IS NULL)
+GROUP BY 1 ORDER BY 1 LIMIT 500
+"""
+
 MONTHLY_ORDER_COUNTS_FROM_ORDERS_SQL = """
 SELECT CAST(date_trunc('month', creation_time) AS DATE) AS month_start, count(*) AS order_rows,
        count(DISTINCT order_id) AS distinct_orders
