@@ -13,11 +13,15 @@ their smallest hashes, so that inserted or deleted words elsewhere do not move t
 two lines share are followed. Each has a hub, its most frequent line, with which its other lines are
 compared; where lines stay apart, those outside the largest group are compared with the rest. A link
 needs an edit similarity of 0.9 over the words.
+
+Many unlike lines can share a key, because of a common phrase. Two lines that at most k edits part
+also share one of the k + 1 rarest words of each, so with such a key only lines that do are compared.
+This loses no link, whichever words are taken for rare, as long as all lines go by the same order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -44,6 +48,10 @@ EDIT_SIMILARITY = 0.9
 # The weight of a word by its bytes. Short words are the frequent ones of most languages; at full
 # weight they would make unrelated lines alike.
 WEIGHTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
+# The lines of a key with more than these are compared only if they share a rare word.
+CROWD = 32
+COMMON_WORDS = 100_000
+FIRST_WORDS = 32
 # Up to so many hashes (16 MB) go to every task, which spares a shuffle of all lines or keys.
 BROADCAST_HASHES = 2_000_000
 _ORDERS = np.random.default_rng(20_240_907).integers(1, 1 << 63, (ANCHORS, PAIRS), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -230,6 +238,66 @@ def _links(pairs: DataFrame, spelled: DataFrame) -> DataFrame:
     return stored(both.mapInArrow(_similar, "src long, dst long"))
 
 
+def _most_edits(words: np.ndarray) -> np.ndarray:
+    return ((1 - EDIT_SIMILARITY) * words + 1e-9).astype(np.int64)
+
+
+def _numbered(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all lines, told apart within each, and where lines start among them and their sizes."""
+    sizes = pc.binary_length(lines).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    starts = np.cumsum(sizes) - sizes
+    return _told_apart(np.frombuffer(b"".join(lines.to_pylist()), np.uint32).astype(np.uint64), starts).view(np.int64), starts, sizes
+
+
+def _repeated_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            words, times = np.unique(_numbered(batch.column(1))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words[times > 1]), pa.array(times[times > 1])], ["word", "times"])
+
+
+def _rarest(common: np.ndarray, times: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds one more of each line's rarest words than it may have edits; ``common`` words are sorted."""
+    common, times = np.append(common, 0), np.append(times, 0)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                words, starts, sizes = _numbered(batch.column(1))
+                at = np.searchsorted(common[:-1], words)
+                line = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((words, np.where(common[at] == words, times[at], 0), line))
+                taken = _most_edits(sizes) + 1
+                first = np.arange(len(words)) - starts[line] < taken[line]
+                rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()), pa.array(words[order][first]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), rare], ["line", "size", "rare"])
+
+    return found
+
+
+def _across_parts(rows: DataFrame, on: list[str]) -> DataFrame:
+    """Pairs of lines of different parts that agree in ``on`` and nearly in their SimHashes."""
+    others = rows.where("outer").select(*on, *(F.col(c).alias(f"other_{c}") for c in rows.columns if c not in on))
+    once = ~F.col("outer") | (F.col("line") < F.col("other_line"))
+    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= MOST_BITS
+    return rows.join(others, on).where((F.col("part") != F.col("other_part")) & once & near)
+
+
+def _with_rare_words(crowded: DataFrame, spelled: DataFrame) -> DataFrame:
+    """Pairs of lines of different parts that share a key and a rare word, each pair once."""
+    lines = stored(spelled.join(crowded.groupBy("line").agg(F.collect_set("key").alias("keys")), "line"))
+    words = lines.select("line", "words")
+    common = words.mapInArrow(_repeated_words, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    common = common.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
+    rare = words.mapInArrow(_rarest(common["word"].to_numpy(), common["times"].to_numpy()), "line long, size long, rare array<long>")
+    rows = crowded.join(rare.join(lines.select("line", "keys"), "line"), "line")
+    rows = stored(rows.select(*crowded.columns, "keys", "size", F.slice("rare", 1, FIRST_WORDS).alias("first"), F.explode("rare").alias("word")))
+    first_key = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")
+    first_word = F.coalesce(F.get(F.array_intersect("first", "other_first"), F.lit(0)), "word") == F.col("word")
+    sizes = F.abs(F.col("size") - F.col("other_size")) <= (1 - EDIT_SIMILARITY) * F.greatest("size", "other_size") + 1e-9
+    return _across_parts(rows, ["key", "word"]).where(sizes & first_key & first_word)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document the numbers of its lines (from 0) that an earlier line already says.
 
@@ -259,14 +327,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     parts = smallest_reachable(links).withColumnRenamed("node", "line")
     grouped = stored(members.join(parts, "line", "left").select("key", "line", "simhash", F.coalesce("component_id", "line").alias("part")))
-    largest = (
+    divided = (
         grouped.groupBy("key", "part").count().groupBy("key")
-        .agg(F.max(F.struct("count", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-        .select("key", F.col("top.part").alias("largest"))
+        .agg(F.max(F.struct("count", "part")).alias("top"), F.count("*").alias("parts"), F.sum("count").alias("lines")).where("parts > 1")
+        .select("key", F.col("top.part").alias("largest"), "lines")
     )
-    outer = grouped.join(largest, "key").where("part != largest").select(*(F.col(c).alias(f"outer_{c}") for c in ("key", "line", "simhash", "part")))
-    apart = (F.col("part") != F.col("outer_part")) & near("simhash", "outer_simhash")
-    more = _links(outer.join(grouped, (F.col("outer_key") == F.col("key")) & apart).select(F.col("outer_line").alias("src"), F.col("line").alias("dst")), spelled)
+    apart = stored(grouped.join(divided, "key").select("key", "line", "simhash", "part", (F.col("part") != F.col("largest")).alias("outer"), "lines"))
+    few, many = (apart.where(where).drop("lines") for where in (F.col("lines") <= CROWD, F.col("lines") > CROWD))
+    ends = [F.least("line", "other_line").alias("src"), F.greatest("line", "other_line").alias("dst")]
+    more = _links(_across_parts(few, ["key"]).select(*ends).unionByName(_with_rare_words(many, spelled).select(*ends)), spelled)
 
     groups = smallest_reachable(links.unionByName(more)).withColumnRenamed("node", "line")
     placed = found.select("doc_id", "number", "line").join(groups, "line", "left").select(

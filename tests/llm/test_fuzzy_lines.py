@@ -8,6 +8,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from orderlake.llm import fuzzy_lines
 from orderlake.llm.fuzzy_lines import FOUND, MOST_BITS, _occurrences, edit_distance, repeated_lines
 
 
@@ -86,6 +87,40 @@ def test_copies_of_one_line_with_different_edits_are_one_group(spark):
     assert 0 not in found and len(found) >= 50
 
 
+def test_unlike_lines_with_a_common_phrase_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(10)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    phrase, compared = [word() for _ in range(30)], []
+    rows = []
+    for i in range(300):
+        line = [*phrase, *(word() for _ in range(12))]
+        rows.append((i, " ".join(line)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*line[:35], word(), *line[36:]])))
+    links = fuzzy_lines._links
+    monkeypatch.setattr(fuzzy_lines, "_links", lambda pairs, spelled: compared.append(pairs.distinct().count()) or links(pairs, spelled))
+    found = {r["doc_id"] for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i for i, _ in rows if i >= 1000}
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_similar_lines_share_a_rare_word_whatever_counts_as_common():
+    draw = random.Random(11)
+    for common in ([], range(40), range(5, 60, 3)):
+        common = np.array(common, np.int64)
+        rarest = fuzzy_lines._rarest(common, common[::-1] + 2)
+        for _ in range(200):
+            line = [draw.randrange(60) for _ in range(draw.randrange(9, 50))]
+            edited = list(line)
+            for _ in range(len(line) // 10):
+                at = draw.randrange(len(edited))
+                edited[at : at + draw.randrange(2)] = [draw.randrange(60)] * draw.randrange(2)
+            sides = pa.array([np.array(x, np.uint32).tobytes() for x in (line, edited)])
+            (batch,) = rarest(iter([pa.RecordBatch.from_arrays([pa.array([1, 2]), sides], ["line", "words"])]))
+            first, second = batch.column(2).to_pylist()
+            assert set(first) & set(second) and len(first) == len(line) // 10 + 1
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     # The notices are made up for the test.
     chinese = "本网站的所有内容均受版权保护未经许可不得转载或用于商业用途"
